@@ -86,3 +86,16 @@ class Tables:
     def ledger(self) -> DataFrame:
         """bank_transactions counted once per transaction id."""
         return unique_ledger(self.read("bank_transactions"))
+
+    def ledger_rows(self, *cols: str, where=None) -> DataFrame:
+        """The unique ledger restricted to ``cols`` and rows passing ``where``.
+
+        Copies of a transaction are identical rows, so a row filter gives the
+        same answer before or after deduplication; applying it (and the
+        projection) first lets Parquet skip data and shrinks the shuffle.
+        """
+        raw = self.read("bank_transactions")
+        if where is not None:
+            raw = raw.where(where)
+        keep = ["transaction_id"] + [c for c in cols if c != "transaction_id"]
+        return unique_ledger(raw.select(*keep))
