@@ -68,6 +68,13 @@ def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> Da
     return reader.parquet(path)
 
 
+def read_latest_or_folder(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Rows of an append-only table folder (empty if it does not exist yet)."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
+
+
 def append(df: DataFrame, root: str) -> None:
     """Append the rows of ``df`` to the table folder ``root`` (one commit)."""
     df.write.mode("append").parquet(root)
