@@ -34,16 +34,17 @@ from tessera.operators.sizing import materialize
 
 OPENING, DEBIT, CREDIT = 0, 1, 2
 
-EVENT_COLUMNS = (
-    "account_id bigint, kind int, seq bigint, amount decimal(18,2), need decimal(38,2), "
-    "pre_reason string, post_reason string, day date, kzt decimal(38,8), day_opening decimal(38,2), "
-    "day_limit decimal(18,2), check_limit boolean, balance decimal(18,2)"
+# Columns of the event stream folded per account (name, type).
+EVENT_FIELDS = (
+    ("account_id", "bigint"), ("kind", "int"), ("seq", "bigint"), ("amount", "decimal(18,2)"),
+    ("need", "decimal(38,10)"), ("pre_reason", "string"), ("post_reason", "string"), ("day", "date"),
+    ("kzt", "decimal(38,8)"), ("day_opening", "decimal(38,2)"), ("day_limit", "decimal(18,2)"),
+    ("check_limit", "boolean"), ("balance", "decimal(18,2)"),
 )
-DECISION_COLUMNS = "account_id bigint, seq bigint, result string, balance_after decimal(38,2)"
+DECISION_COLUMNS = "account_id bigint, seq bigint, result string, balance_after decimal(38,2), day_total decimal(38,8)"
 
-_EVENT_NAMES = [c.strip().split(" ")[0] for c in EVENT_COLUMNS.split(",")]
 _DECISION_TYPE = pa.schema([("account_id", pa.int64()), ("seq", pa.int64()), ("result", pa.string()),
-                            ("balance_after", pa.decimal128(38, 2))])
+                            ("balance_after", pa.decimal128(38, 2)), ("day_total", pa.decimal128(38, 8))])
 
 
 class Rules:
@@ -70,7 +71,8 @@ def _folder(rules: Rules):
         balance = None
         day_spent: dict = {}
         last_seq = None
-        out_seq, out_result, out_balance = [], [], []
+        out_seq, out_result, out_balance, out_day = [], [], [], []
+        eighth = decimal.Decimal("0.00000001")
         for batch in batches:
             cols = batch.to_pydict()
             n = batch.num_rows
@@ -100,9 +102,9 @@ def _folder(rules: Rules):
                     result = cols["post_reason"][i]
                 day = cols["day"][i]
                 kzt = cols["kzt"][i]
+                day_total = ctx.add(cols["day_opening"][i] or 0, day_spent.get(day, 0))
                 if result is None and cols["check_limit"][i] and cols["day_limit"][i] is not None:
-                    total = ctx.add(ctx.add(cols["day_opening"][i] or 0, day_spent.get(day, 0)), kzt or 0)
-                    if total > cols["day_limit"][i]:
+                    if ctx.add(day_total, kzt or 0) > cols["day_limit"][i]:
                         result = rules.limit_reason
                 if result is None:
                     result = rules.success
@@ -113,21 +115,24 @@ def _folder(rules: Rules):
                 out_seq.append(seq)
                 out_result.append(result)
                 out_balance.append(None if balance is None else balance.quantize(cents))
+                out_day.append(decimal.Decimal(day_total).quantize(eighth))
             if len(out_seq) >= 8192:
-                yield _decisions(account, out_seq, out_result, out_balance)
-                out_seq, out_result, out_balance = [], [], []
+                yield _decisions(account, out_seq, out_result, out_balance, out_day)
+                out_seq, out_result, out_balance, out_day = [], [], [], []
         out_seq.append(None)
         out_result.append(None)
         out_balance.append(None if balance is None else balance.quantize(cents))
-        yield _decisions(account, out_seq, out_result, out_balance)
+        out_day.append(None)
+        yield _decisions(account, out_seq, out_result, out_balance, out_day)
 
     return fold
 
 
-def _decisions(account, seqs, results, balances) -> pa.RecordBatch:
+def _decisions(account, seqs, results, balances, day_totals) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([account] * len(seqs), pa.int64()), pa.array(seqs, pa.int64()),
-         pa.array(results, pa.string()), pa.array(balances, pa.decimal128(38, 2))],
+         pa.array(results, pa.string()), pa.array(balances, pa.decimal128(38, 2)),
+         pa.array(day_totals, pa.decimal128(38, 8))],
         schema=_DECISION_TYPE)
 
 
@@ -135,7 +140,7 @@ def _events(openings: DataFrame, debits: DataFrame, credits: DataFrame) -> DataF
     def shape(df: DataFrame, kind: int) -> DataFrame:
         present = set(df.columns)
         cols = []
-        for name, typ in (c.strip().split(" ", 1) for c in EVENT_COLUMNS.split(",")):
+        for name, typ in EVENT_FIELDS:
             if name == "kind":
                 cols.append(F.lit(kind).alias("kind"))
             elif name in present:
