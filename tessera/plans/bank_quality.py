@@ -11,7 +11,7 @@ from tessera.operators.quality import duplicated, failed_rules, orphans, profile
 from tessera.operators.relational import fails, when_true
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, as_tables
 
 # Currency codes the bank keeps accounts and requests in.
 KNOWN_CURRENCIES = ("KZT", "USD", "EUR", "RUB")
@@ -21,7 +21,7 @@ HOLDER_STATUSES = ("active", "blocked", "frozen")
 
 def account_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts breaking the declared row rules; unknown tests pass."""
-    a = duplicated(Tables(spark, folder).accounts, ["account_number"], "_dup_number")
+    a = duplicated(as_tables(spark, folder).accounts, ["account_number"], "_dup_number")
     rules = [
         ("currency_known", fails(F.col("currency").isin(*KNOWN_CURRENCIES))),
         ("account_number_unique", F.col("_dup_number")),
@@ -45,7 +45,7 @@ SELECT * FROM f WHERE len(failed) > 0
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the bank tables whose non-NULL reference matches no parent."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     holders = t.account_holders
     accounts = t.accounts
     ledger = t.ledger_rows("from_account_id", "to_account_id")
@@ -92,7 +92,7 @@ def holder_checks(holders: DataFrame) -> DataFrame:
 def validated_holder_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Check a batch of holders; valid rows go to the holder table and the
     rest, with reasons, to a quarantine table."""
-    checked = holder_checks(Tables(spark, folder).account_holders)
+    checked = holder_checks(as_tables(spark, folder).account_holders)
     out_dir = out_dir or run_dir(spark, "validated_holder_load")
     path = store.write_version(checked, out_dir + "/staging")
     staged = spark.read.parquet(path)
@@ -143,7 +143,7 @@ def validated_request_load(spark: SparkSession, folder: str, mode: str = "quaran
     """
     if mode not in ("quarantine", "fail"):
         raise ValueError(f"unknown mode {mode!r}")
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     checked = request_checks(t.transfer_requests, t.accounts)
     out_dir = out_dir or run_dir(spark, "validated_request_load")
     staged = spark.read.parquet(store.write_version(checked, out_dir + "/staging"))
@@ -180,7 +180,7 @@ def holder_delete_restrict(spark: SparkSession, folder: str, cond: F.Column | No
     written as a new version); the restricted ones are returned with the
     number of accounts referring to them.
     """
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     cond = F.col("status") == "blocked" if cond is None else cond
     h = t.account_holders
     chosen = h.where(when_true(cond))
@@ -218,7 +218,7 @@ def profile_keys(spark: SparkSession, folder: str, table: str = "accounts",
     delivered).
     """
     cands = [list(c) for c in (candidates or DEFAULT_CANDIDATES[table])]
-    return profile_candidates(Tables(spark, folder).read(table), table, cands)
+    return profile_candidates(as_tables(spark, folder).read(table), table, cands)
 
 
 PROFILE_KEYS_SQL = """

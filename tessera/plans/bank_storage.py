@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.changes import insert_if_absent
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import BANK_TABLES, SCHEMAS, STAFF_TABLES, Tables, read_table
+from tessera.sources.tables import BANK_TABLES, SCHEMAS, STAFF_TABLES, Tables, as_tables, read_table
 
 
 LEDGER_COLUMNS = SCHEMAS["bank_transactions"]
@@ -49,7 +49,7 @@ def write_ledger_clustered(spark: SparkSession, folder: str, target: str | None
     to_account_id), so Parquet min/max statistics let an account range or
     an account pair skip every other file and row group.
     """
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     l = t.ledger_rows("from_account_id", "to_account_id", "amount_kzt", "type", "created_at")
     l = l.withColumn("day", F.to_date("created_at"))
     target = target or run_dir(spark, "write_ledger_clustered") + "/ledger"
@@ -71,7 +71,7 @@ FROM bank_transactions
 def write_lookup_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Accounts with their owner's email key and an active flag, stored
     partitioned by active and opening year for pruned lookups."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     h = t.account_holders.select(F.col("customer_id").alias("_c"), F.lower(F.trim("email")).alias("email_key"))
     a = t.accounts
     keyed = a.join(h, a["customer_id"] == h["_c"], "left").select(
@@ -176,7 +176,7 @@ def merge_account_changes(accounts: DataFrame, audit: DataFrame) -> DataFrame:
 
 def apply_audit_updates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the latest audited account changes into a new accounts version."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     merged = merge_account_changes(t.accounts, t.audit_log)
     target = target or run_dir(spark, "apply_audit_updates") + "/accounts"
     path = store.write_version(merged.drop("changed"), target)

@@ -21,7 +21,7 @@ from tessera.plans.sqltext import duck_round_div
 from tessera.plans.staff_queries import employee_counts
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, as_tables
 
 
 def _times(col: str, factor: str) -> F.Column:
@@ -36,7 +36,7 @@ def raise_all(employees: DataFrame, factor: str = "1.1") -> DataFrame:
 
 def salary_raise_all(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Raise every salary by ten percent; write the new table version."""
-    e = Tables(spark, folder).employees
+    e = as_tables(spark, folder).employees
     new = raise_all(e)
     path = store.write_version(new, (out_dir or run_dir(spark, "salary_raise_all")) + "/employees")
     after = spark.read.parquet(path).select("emp_id", F.col("salary").alias("new_salary"))
@@ -50,7 +50,7 @@ SELECT emp_id, salary AS old_salary, CAST(round(salary * 1.1, 2) AS DECIMAL(10,2
 
 def promote_senior(spark: SparkSession, folder: str) -> DataFrame:
     """Status 'Senior' for long-serving well-paid employees."""
-    e = Tables(spark, folder).employees
+    e = as_tables(spark, folder).employees
     cond = (F.col("salary") > 60000) & (F.col("hire_date") < F.lit(dt.date(2020, 1, 1)))
     return update_where(e, {"status": F.lit("Senior")}, cond, flag="changed").select("emp_id", "status", "changed")
 
@@ -64,7 +64,7 @@ FROM employees
 
 def reclassify_by_salary(spark: SparkSession, folder: str) -> DataFrame:
     """Level by salary band: Management, Senior or Junior (NULL is Junior)."""
-    e = Tables(spark, folder).employees
+    e = as_tables(spark, folder).employees
     level = (F.when(F.col("salary") > 80000, "Management").when(F.col("salary").between(50000, 80000), "Senior")
              .otherwise("Junior"))
     return e.select("emp_id", "salary", level.alias("level"))
@@ -82,7 +82,7 @@ EMPLOYEE_DEFAULTS: dict[str, object] = {"status": "Active"}
 
 def reset_department_default(spark: SparkSession, folder: str) -> DataFrame:
     """Reset the department of inactive employees to the column default."""
-    e = Tables(spark, folder).employees
+    e = as_tables(spark, folder).employees
     new = update_where(e, {"dept_id": F.lit(EMPLOYEE_DEFAULTS.get("dept_id"))}, F.col("status") == "Inactive")
     return new.select("emp_id", "status", "dept_id")
 
@@ -94,7 +94,7 @@ SELECT emp_id, status, CASE WHEN status = 'Inactive' THEN NULL ELSE dept_id END
 
 def budget_from_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Budget = 1.2 x mean non-NULL salary of the department; NULL if none."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     s = (t.employees.where(F.col("dept_id").isNotNull()).groupBy(F.col("dept_id").alias("_k"))
          .agg(F.sum("salary").alias("_s"), F.count("salary").alias("_c")))
     d = t.departments
@@ -115,7 +115,7 @@ FROM departments d
 
 def raise_by_department_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Ten percent raise where the department budget exceeds 100,000, else five."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     d = t.departments.select(F.col("dept_id").alias("_k"), F.col("budget").alias("_budget"))
     e = t.employees
     j = e.join(d, e["dept_id"] == d["_k"], "left")
@@ -135,7 +135,7 @@ def extend_busy_projects(spark: SparkSession, folder: str, min_budget: float = 5
                          days: int = 30) -> DataFrame:
     """Push back the end of well-funded projects in departments of more than
     ``min_staff`` employees (head counts aggregated, then joined)."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     c = employee_counts(t.employees)
     p = t.projects
     j = p.join(c, p["dept_id"] == c["_c_dept"], "left")
@@ -157,7 +157,7 @@ FROM projects p LEFT JOIN c ON c.dept_id = p.dept_id
 
 def sales_promotion(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen percent raise and status 'Promoted' for Sales, in one change."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     d = t.departments.select(F.col("dept_id").alias("_k"), F.col("dept_name").alias("_name"))
     e = t.employees
     j = e.join(d, e["dept_id"] == d["_k"], "left")
@@ -179,7 +179,7 @@ def delete_terminated(spark: SparkSession, folder: str, out_dir: str | None = No
     Writes the remaining employees as a new version and returns the removed
     rows with the first reason that holds.
     """
-    e = Tables(spark, folder).employees
+    e = as_tables(spark, folder).employees
     terminated = F.col("status") == "Terminated"
     unassigned = (F.col("salary") < 40000) & (F.col("hire_date") > F.lit(dt.date(2023, 1, 1))) & F.col("dept_id").isNull()
     remaining, removed = split_where(e, terminated | unassigned)
@@ -198,7 +198,7 @@ WHERE status = 'Terminated' OR (salary < 40000 AND hire_date > DATE '2023-01-01'
 
 def delete_unreferenced_departments(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Remove departments no employee belongs to (NULL dept_ids ignored)."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     used = t.employees.where(F.col("dept_id").isNotNull()).select(F.col("dept_id").alias("_k")).distinct()
     d = t.departments
     removed = d.join(used, d["dept_id"] == used["_k"], "left_anti")
@@ -220,7 +220,7 @@ def archive_ended_projects(spark: SparkSession, folder: str, cutoff: dt.date = d
     Both outputs come from one materialized split of the same snapshot, so a
     project lands in exactly one of them.
     """
-    p = Tables(spark, folder).projects.select(
+    p = as_tables(spark, folder).projects.select(
         "project_id", "project_name", "dept_id", "budget", "start_date", "end_date", "status")
     out_dir = out_dir or run_dir(spark, "archive_ended_projects")
     tagged = p.withColumn("_moved", when_true(F.col("end_date") < F.lit(cutoff)))
@@ -240,7 +240,7 @@ FROM projects WHERE end_date < DATE '2023-01-01'
 
 def assign_department_managers(spark: SparkSession, folder: str) -> DataFrame:
     """Patch each employee's manager with its department's manager, by key."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     patched = patch_by_key(t.employees, t.departments.select("dept_id", "manager_id"), ("dept_id", "dept_id"),
                            {"manager_id": "manager_id"})
     return patched.select("emp_id", "manager_id", "patched")
@@ -260,7 +260,7 @@ def change_through_view(spark: SparkSession, folder: str, cap: float = 50000, fa
     Only visible rows change; with the check option a row whose new salary
     would leave the view is rejected and keeps its old salary.
     """
-    e = Tables(spark, folder).employees
+    e = as_tables(spark, folder).employees
     visible = when_true(F.col("salary") < F.lit(cap))
     new = _times("salary", factor).cast("decimal(10,2)")
     stays = when_true(new < F.lit(cap))
@@ -295,7 +295,7 @@ def evolve_schema(employees: DataFrame) -> DataFrame:
 
 def evolve_employee_schema(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the employees table under the new schema and return it."""
-    evolved = evolve_schema(Tables(spark, folder).employees)
+    evolved = evolve_schema(as_tables(spark, folder).employees)
     path = store.write_version(evolved, (out_dir or run_dir(spark, "evolve_employee_schema")) + "/employees")
     return spark.read.parquet(path)
 

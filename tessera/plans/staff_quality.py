@@ -11,7 +11,7 @@ from tessera.operators.quality import check_rules, dependency_violations, duplic
 from tessera.operators.relational import when_true
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import Tables
+from tessera.sources.tables import Tables, as_tables
 
 
 def employee_rules() -> list[tuple[str, F.Column]]:
@@ -35,7 +35,7 @@ def project_rules() -> list[tuple[str, F.Column]]:
 
 def staff_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Employees and projects breaking their row rules or column sizes."""
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     e = check_rules(t.employees, ["emp_id"], employee_rules()).select(
         F.lit("employees").alias("table_name"), F.col("emp_id").alias("row_id"), "failed")
     p = check_rules(t.projects, ["project_id"], project_rules()).select(
@@ -66,7 +66,7 @@ SELECT * FROM p WHERE len(failed) > 0
 
 def duplicate_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """(employee, project) pairs recorded more than once; NULL pairs exempt."""
-    a = Tables(spark, folder).assignments
+    a = as_tables(spark, folder).assignments
     return duplicate_keys(a, ["employee_id", "project_id"])
 
 
@@ -107,7 +107,7 @@ def department_cascade_delete(spark: SparkSession, folder: str, cond: F.Column |
     The default choice is departments with no location.  Writes the three
     remaining tables as new versions and returns every removed key.
     """
-    t = Tables(spark, folder)
+    t = as_tables(spark, folder)
     cond = F.col("location").isNull() if cond is None else cond
     keep_d, keep_p, keep_a, removed = cascade_delete(t.departments, t.projects, t.assignments, cond)
     out_dir = out_dir or run_dir(spark, "department_cascade_delete")
@@ -151,7 +151,7 @@ JOIN departments d ON e.dept_id = d.dept_id
 def check_dependency(spark: SparkSession, folder: str, lhs: Sequence[str] = ("dept_name",),
                      rhs: Sequence[str] = ("location",)) -> DataFrame:
     """Groups of the wide staff table that break the dependency lhs -> rhs."""
-    return dependency_violations(wide_staff(Tables(spark, folder)), list(lhs), list(rhs))
+    return dependency_violations(wide_staff(as_tables(spark, folder)), list(lhs), list(rhs))
 
 
 CHECK_DEPENDENCY_SQL = f"""
@@ -186,7 +186,7 @@ def normalize_wide(spark: SparkSession, folder: str, parts: Sequence[Sequence[st
     """
     parts = parts or [list(p) for p in [("emp_id", "first_name", "dept_id"), ("dept_id", "dept_name", "location"),
                                         ("project_id", "project_name"), ("emp_id", "project_id", "hours_worked")]]
-    wide = wide_staff(Tables(spark, folder))
+    wide = wide_staff(as_tables(spark, folder))
     out_dir = out_dir or run_dir(spark, "normalize_wide")
     summaries = None
     for i, (cols, table) in enumerate(zip(parts, normalize(wide, parts))):
@@ -201,7 +201,7 @@ def normalize_wide(spark: SparkSession, folder: str, parts: Sequence[Sequence[st
 
 def check_lossless(spark: SparkSession, folder: str, parts: Sequence[Sequence[str]] = DEFAULT_PARTS) -> DataFrame:
     """Rows lost or invented when the wide staff table is split and rejoined."""
-    return lossless_report(wide_staff(Tables(spark, folder)), [list(p) for p in parts])
+    return lossless_report(wide_staff(as_tables(spark, folder)), [list(p) for p in parts])
 
 
 CHECK_LOSSLESS_SQL = f"""

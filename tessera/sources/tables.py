@@ -46,6 +46,11 @@ BANK_TABLES = ("account_holders", "accounts", "exchange_rates", "bank_transactio
 STAFF_TABLES = ("departments", "employees", "projects", "assignments")
 
 
+def as_tables(spark: SparkSession, folder) -> "Tables":
+    """``folder`` as table readers: a folder path or an existing ``Tables``."""
+    return folder if isinstance(folder, Tables) else Tables(spark, folder)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -68,15 +73,26 @@ def unique_ledger(raw: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """Lazy readers for the tables of one folder."""
+    """Lazy readers for the tables of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``overrides`` replaces named tables by DataFrames, so that a chain of
+    jobs can hand the state one job leaves to the next.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
 
     def read(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.folder, name)
 
+    def with_tables(self, **tables: DataFrame) -> "Tables":
+        """The same folder with some tables replaced."""
+        return Tables(self.spark, self.folder, {**self.overrides, **tables})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.read(name)

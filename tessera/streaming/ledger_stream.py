@@ -222,3 +222,29 @@ def daily_volume_stream(spark: SparkSession, folder: str, out_dir: str | None =
                  out_dir + "/checkpoint")
     latest = store.latest_version(spark, out_dir + "/totals")
     return spark.read.schema(VOLUME_COLUMNS).parquet(latest).select("from_account_id", "day", "out_count", "out_kzt")
+
+
+LEDGER_INGEST_STREAM_SQL = """
+SELECT DISTINCT transaction_id, from_account_id, to_account_id, amount_kzt, type, status, created_at
+FROM bank_transactions
+"""
+
+SUSPICIOUS_ACTIVITY_STREAM_SQL = """
+WITH l AS (SELECT DISTINCT transaction_id, from_account_id, created_at, amount_kzt FROM bank_transactions),
+f AS (
+  SELECT l.transaction_id, coalesce(amount_kzt > 5000000, false) AS big,
+         coalesce((SELECT count(*) FROM l o WHERE o.from_account_id = l.from_account_id
+                     AND o.created_at BETWEEN l.created_at - INTERVAL 1 HOUR AND l.created_at) > 10, false) AS burst,
+         coalesce(EXISTS (SELECT 1 FROM l o WHERE o.from_account_id = l.from_account_id
+                     AND o.transaction_id <> l.transaction_id
+                     AND o.created_at > l.created_at - INTERVAL 1 MINUTE AND o.created_at <= l.created_at), false) AS quick
+  FROM l)
+SELECT * FROM f WHERE big OR burst OR quick
+"""
+
+DAILY_VOLUME_STREAM_SQL = """
+WITH l AS (SELECT DISTINCT * FROM bank_transactions)
+SELECT from_account_id, CAST(created_at AS DATE) AS day, count(*) AS out_count,
+       CAST(coalesce(sum(amount_kzt), 0) AS DECIMAL(38,2)) AS out_kzt
+FROM l WHERE from_account_id IS NOT NULL GROUP BY 1, 2
+"""

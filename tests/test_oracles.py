@@ -8,13 +8,19 @@ import pkgutil
 import pytest
 
 import tessera.plans
+import tessera.streaming
 from conftest import assert_same
 
 
+def _modules():
+    for pkg in (tessera.plans, tessera.streaming):
+        for info in pkgutil.iter_modules(pkg.__path__):
+            yield importlib.import_module(f"{pkg.__name__}.{info.name}")
+
+
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(tessera.plans.__path__):
-        mod = importlib.import_module(f"tessera.plans.{info.name}")
+    for mod in _modules():
         for attr in dir(mod):
             if attr.endswith("_SQL") and attr.isupper():
                 fn = getattr(mod, attr[:-4].lower(), None)

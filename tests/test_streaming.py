@@ -76,12 +76,7 @@ def test_alerts_resume_after_stop(spark, odd, tmp_path):
     assert rows_of(got) == rows_of(want)
 
 
-DAILY_VOLUME_SQL = """
-WITH l AS (SELECT DISTINCT * FROM bank_transactions)
-SELECT from_account_id, CAST(created_at AS DATE) AS day, count(*) AS out_count,
-       CAST(coalesce(sum(amount_kzt), 0) AS DECIMAL(38,2)) AS out_kzt
-FROM l WHERE from_account_id IS NOT NULL GROUP BY 1, 2
-"""
+DAILY_VOLUME_SQL = ls.DAILY_VOLUME_STREAM_SQL
 
 
 def test_daily_volume_matches_batch(spark, tiny):
