@@ -24,16 +24,25 @@ per-day totals are held in memory, however busy the account is.
 """
 
 import decimal
+import logging
+import sys
 from typing import Iterator, Tuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.sizing import materialize
 
+# The fold runs in Python workers; shipping this module's functions by value
+# means workers need only pyarrow and the standard library, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OPENING, DEBIT, CREDIT = 0, 1, 2
 
+log = logging.getLogger(__name__)
+
 # Columns of the event stream folded per account (name, type).
 EVENT_FIELDS = (
     ("account_id", "bigint"), ("kind", "int"), ("seq", "bigint"), ("amount", "decimal(18,2)"),
@@ -180,11 +189,14 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
     accepted = debits.where(F.col("pre_reason").isNull()).select("seq") if "pre_reason" in debits.columns \
         else debits.select("seq")
     accepted = materialize(accepted)
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         decisions = materialize(fold_once(openings, debits, credit_of(accepted), rules))
-        now = decisions.where(F.col("result") == rules.success).select("seq")
-        changed = now.exceptAll(accepted).limit(1).count() + accepted.exceptAll(now).limit(1).count()
+        now = decisions.where(F.col("result") == rules.success).select(F.col("seq").alias("_now"))
+        moved = now.join(accepted, now["_now"] == accepted["seq"], "full_outer").where(
+            F.col("_now").isNull() | F.col("seq").isNull())
+        changed = moved.limit(1).count()
+        log.info("settlement round %d: %s", round_no, "changed" if changed else "stable")
         if changed == 0:
             return decisions
-        accepted = materialize(now)
+        accepted = materialize(now.withColumnRenamed("_now", "seq"))
     raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
