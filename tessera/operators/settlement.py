@@ -18,15 +18,16 @@ The cross-account dependency is resolved by iterating to a fixed point:
 A decision depends only on earlier decisions, so the fixed point is unique and
 equals serial execution; rounds grow with the longest chain of dependent
 transfers.  Each round is one shuffle of the events by account, materialized
-to the shared checkpoint folder.  Within an account the events reach Python as
-a stream of Arrow batches in ``seq`` order, so only the running balance and
-per-day totals are held in memory, however busy the account is.
+to the shared checkpoint folder.  Each partition's events reach Python as a
+stream of Arrow batches sorted by (account, seq), so only the running balance
+and per-day totals of one account are held in memory, however busy it is, and
+there is no per-account call overhead.
 """
 
 import decimal
 import logging
 import sys
-from typing import Iterator, Tuple
+from typing import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -72,20 +73,38 @@ class Rules:
 
 
 def _folder(rules: Rules):
+    """Partition function: fold the events of every account in the partition.
+
+    Rows arrive hash-partitioned by account and sorted by (account, seq,
+    kind), as Arrow batches; an account's state is reset where the account
+    changes, and its closing balance is emitted there.
+    """
     cents = decimal.Decimal("0.01")
+    eighth = decimal.Decimal("0.00000001")
 
-    def fold(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = decimal.Context(prec=60)
-        account = key[0].as_py()
+        account = None
         balance = None
         day_spent: dict = {}
         last_seq = None
-        out_seq, out_result, out_balance, out_day = [], [], [], []
-        eighth = decimal.Decimal("0.00000001")
+        out = ([], [], [], [], [])
+
+        def emit(acct, seq, result, bal, day_total):
+            out[0].append(acct)
+            out[1].append(seq)
+            out[2].append(result)
+            out[3].append(None if bal is None else bal.quantize(cents))
+            out[4].append(None if day_total is None else decimal.Decimal(day_total).quantize(eighth))
+
         for batch in batches:
             cols = batch.to_pydict()
-            n = batch.num_rows
-            for i in range(n):
+            for i in range(batch.num_rows):
+                acct = cols["account_id"][i]
+                if acct != account:
+                    if account is not None:
+                        emit(account, None, None, balance, None)
+                    account, balance, day_spent, last_seq = acct, None, {}, None
                 kind = cols["kind"][i]
                 seq = cols["seq"][i]
                 if kind == OPENING:
@@ -121,25 +140,20 @@ def _folder(rules: Rules):
                         balance = ctx.subtract(balance, amount)
                     if kzt is not None:
                         day_spent[day] = ctx.add(day_spent.get(day, 0), kzt)
-                out_seq.append(seq)
-                out_result.append(result)
-                out_balance.append(None if balance is None else balance.quantize(cents))
-                out_day.append(decimal.Decimal(day_total).quantize(eighth))
-            if len(out_seq) >= 8192:
-                yield _decisions(account, out_seq, out_result, out_balance, out_day)
-                out_seq, out_result, out_balance, out_day = [], [], [], []
-        out_seq.append(None)
-        out_result.append(None)
-        out_balance.append(None if balance is None else balance.quantize(cents))
-        out_day.append(None)
-        yield _decisions(account, out_seq, out_result, out_balance, out_day)
+                emit(account, seq, result, balance, day_total)
+            if len(out[0]) >= 8192:
+                yield _decisions(*out)
+                out = ([], [], [], [], [])
+        if account is not None:
+            emit(account, None, None, balance, None)
+        yield _decisions(*out)
 
     return fold
 
 
-def _decisions(account, seqs, results, balances, day_totals) -> pa.RecordBatch:
+def _decisions(accounts, seqs, results, balances, day_totals) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([account] * len(seqs), pa.int64()), pa.array(seqs, pa.int64()),
+        [pa.array(accounts, pa.int64()), pa.array(seqs, pa.int64()),
          pa.array(results, pa.string()), pa.array(balances, pa.decimal128(38, 2)),
          pa.array(day_totals, pa.decimal128(38, 8))],
         schema=_DECISION_TYPE)
@@ -167,10 +181,10 @@ def fold_once(openings: DataFrame, debits: DataFrame, credits: DataFrame, rules:
     Returns decision rows (account_id, seq, result, balance_after) for every
     debit and one closing row per account with ``seq`` NULL.
     """
-    events = _events(openings, debits, credits)
+    events = _events(openings, debits, credits).where(F.col("account_id").isNotNull())
     ordered = (events.repartition("account_id")
                .sortWithinPartitions("account_id", F.col("seq").asc_nulls_first(), "kind"))
-    return ordered.groupBy("account_id").applyInArrow(_folder(rules), DECISION_COLUMNS)
+    return ordered.mapInArrow(_folder(rules), DECISION_COLUMNS)
 
 
 def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_rounds: int = 50) -> DataFrame:
