@@ -194,23 +194,31 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
     ``debits``: event columns per debit request (at least account_id, seq,
     amount; optional need, pre_reason, post_reason, day, kzt, day_opening,
     day_limit, check_limit).
-    ``credit_of``: function from the accepted decisions (seq) to credit rows
-    (account_id, seq, amount).
-    Returns the materialized decisions of the fixed point.
+    ``credit_of``: function from a set of request seqs to the credit rows
+    (account_id, seq, amount) those requests produce when accepted.
+
+    After the first full pass only the accounts whose incoming credits changed
+    are folded again; every other account's fold has the same inputs and so
+    the same result.  Returns the materialized decisions of the fixed point.
     """
-    debits = materialize(debits.withColumn("need", F.coalesce(F.col("need"), F.col("amount")))
-                         if "need" in debits.columns else debits.withColumn("need", F.col("amount")))
-    accepted = debits.where(F.col("pre_reason").isNull()).select("seq") if "pre_reason" in debits.columns \
-        else debits.select("seq")
-    accepted = materialize(accepted)
+    debits = debits.withColumn("need", F.coalesce(F.col("need"), F.col("amount"))) if "need" in debits.columns \
+        else debits.withColumn("need", F.col("amount"))
+    debits = materialize(debits)
+    guess = debits.where(F.col("pre_reason").isNull()) if "pre_reason" in debits.columns else debits
+    guess = materialize(guess.select("seq"))
+    decisions = materialize(fold_once(openings, debits, credit_of(guess), rules))
     for round_no in range(1, max_rounds + 1):
-        decisions = materialize(fold_once(openings, debits, credit_of(accepted), rules))
-        now = decisions.where(F.col("result") == rules.success).select(F.col("seq").alias("_now"))
-        moved = now.join(accepted, now["_now"] == accepted["seq"], "full_outer").where(
-            F.col("_now").isNull() | F.col("seq").isNull())
-        changed = moved.limit(1).count()
-        log.info("settlement round %d: %s", round_no, "changed" if changed else "stable")
-        if changed == 0:
+        now = materialize(decisions.where(F.col("result") == rules.success).select("seq"))
+        # requests whose acceptance differs from the guess, both ways (joins by column name)
+        moved = now.join(guess, "seq", "left_anti").unionByName(guess.join(now, "seq", "left_anti"))
+        targets = materialize(credit_of(moved).select("account_id").distinct())
+        stable = targets.limit(1).count() == 0
+        log.info("settlement round %d: %s", round_no, "stable" if stable else "refolding changed accounts")
+        if stable:
             return decisions
-        accepted = materialize(now.withColumnRenamed("_now", "seq"))
+        guess = now
+        part = fold_once(openings.join(targets, "account_id", "left_semi"),
+                         debits.join(targets, "account_id", "left_semi"),
+                         credit_of(guess).join(targets, "account_id", "left_semi"), rules)
+        decisions = materialize(decisions.join(targets, "account_id", "left_anti").unionByName(part))
     raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
