@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import micros_after
-from tessera.operators.sizing import small_side
+from tessera.operators.sizing import BROADCAST_MAX_ROWS, materialize
 
 
 def _days(start: Column, last: Column) -> Column:
@@ -52,16 +52,28 @@ def rate_timeline(rates: DataFrame, base: str = "KZT") -> DataFrame:
 
 
 class RateBook:
-    """Rates to one base currency, ready for as-of lookups."""
+    """Rates to one base currency, ready for as-of lookups.
 
-    def __init__(self, rates: DataFrame, base: str = "KZT"):
+    The timeline is computed once into the shared checkpoint folder and its
+    size measured in the same pass (segments and segment-days); lookups
+    broadcast it only when that measured size is below the limit, otherwise
+    they join by shuffle on (currency, day).
+    """
+
+    def __init__(self, rates: DataFrame, base: str = "KZT", max_rows: int = BROADCAST_MAX_ROWS):
         self.base = base
-        timeline = rate_timeline(rates, base)
-        by_day = timeline.select(
+        self.timeline = materialize(rate_timeline(rates, base))
+        sizes = self.timeline.agg(
+            F.count(F.lit(1)).alias("segments"),
+            F.sum(F.datediff(F.to_date(micros_after(F.col("seg_end"), -1)), F.to_date("seg_start")) + 1).alias("days"),
+        ).first()
+        self.segments = sizes["segments"]
+        self.segment_days = sizes["days"] or 0
+        by_day = self.timeline.select(
             "currency", "seg_start", "seg_end", "rate",
             _days(F.col("seg_start"), micros_after(F.col("seg_end"), -1)).alias("day"))
-        self.timeline = timeline
-        self.by_day = small_side(by_day)
+        self.by_day = F.broadcast(by_day) if self.segment_days <= max_rows else by_day
+        self.small = self.segments <= max_rows
 
     def lookup(self, facts: DataFrame, currency: str, at: str, out: str = "rate") -> DataFrame:
         """``facts`` with column ``out``: the rate of ``currency`` at time ``at``."""
@@ -78,9 +90,14 @@ class RateBook:
         return joined.withColumn(out, rate.cast("decimal(18,6)")).drop("_cur", "_day", "_s", "_e", "_rate")
 
     def at(self, when: dt.datetime | str) -> DataFrame:
-        """One row per currency with its rate at a fixed time (base included)."""
+        """One row per currency with its rate at a fixed time (base included).
+
+        At most one segment per currency holds a given time, so the result is
+        no larger than the measured timeline.
+        """
         ts = F.lit(when.isoformat(sep=" ") if isinstance(when, dt.datetime) else when).cast("timestamp_ntz")
         current = self.timeline.where((F.col("seg_start") <= ts) & (ts < F.col("seg_end"))).select("currency", "rate")
         base = self.timeline.sparkSession.createDataFrame([(self.base,)], "currency string").select(
             "currency", F.lit(1).cast("decimal(18,6)").alias("rate"))
-        return small_side(current.unionByName(base))
+        both = current.unionByName(base)
+        return F.broadcast(both) if self.small else both

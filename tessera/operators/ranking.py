@@ -17,25 +17,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.sizing import materialize, small_side
+from tessera.operators.sizing import materialize
 
 
 def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
-                nulls_first: bool = True, buckets: int = 64) -> DataFrame:
+                nulls_first: bool = True, buckets: int = 64, single_bucket_max: int = 200_000) -> DataFrame:
     """``df`` with ``out`` = RANK over all rows ordered by ``value``.
 
     Ties share a rank and leave gaps.  NULL values rank first when
-    ``nulls_first`` (all NULLs tie), else after every value.
+    ``nulls_first`` (all NULLs tie), else after every value.  When the
+    measured number of distinct values is at most ``single_bucket_max`` they
+    are ranked in one bucket; beyond that, in ``buckets`` quantile buckets.
     """
     counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
+    stats = counts.agg(
+        F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_n"))), F.lit(0)).alias("rows"),
+        F.count(F.col(value)).alias("distinct")).first()
+    n_nulls, n_values, n_distinct = stats["nulls"], stats["rows"], stats["distinct"]
     non_null = counts.where(F.col(value).isNotNull())
     key = F.col(value).cast("double")
-    cuts = sorted(set(non_null.select(key.alias("_k")).approxQuantile(
-        "_k", [i / buckets for i in range(1, buckets)], 0.001)))
-    if cuts:
-        bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda b: b < key))
-    else:
-        bucket = F.lit(0)
+    cuts: list[float] = []
+    if n_distinct > single_bucket_max:
+        cuts = sorted(set(non_null.select(key.alias("_k")).approxQuantile(
+            "_k", [i / buckets for i in range(1, buckets)], 0.001)))
+    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda b: b < key)) if cuts else F.lit(0)
     if descending:
         bucket = F.lit(len(cuts)) - bucket
     ranked_values = non_null.withColumn("_b", bucket)
@@ -44,10 +50,8 @@ def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool =
     ranked_values = ranked_values.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     per_bucket = ranked_values.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     wb = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = small_side(per_bucket.withColumn("_off", F.coalesce(F.sum("_bn").over(wb), F.lit(0))).select("_b", "_off"))
-    # scalar row counts, read on the driver as two numbers
-    n_nulls = counts.where(F.col(value).isNull()).agg(F.sum("_n")).first()[0] or 0
-    n_values = non_null.agg(F.sum("_n")).first()[0] or 0
+    # one row per bucket: at most ``buckets`` rows, so the broadcast is bounded
+    offsets = F.broadcast(per_bucket.withColumn("_off", F.coalesce(F.sum("_bn").over(wb), F.lit(0))).select("_b", "_off"))
     lead = n_nulls if nulls_first else 0
     value_rank = ranked_values.join(offsets, "_b").select(
         F.col(value).alias("_v"), (F.lit(lead) + F.col("_off") + F.col("_before") + 1).cast("int").alias(out))

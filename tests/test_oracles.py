@@ -37,3 +37,23 @@ def test_matches_sql_tiny(spark, tiny, fn, sql):
 @pytest.mark.parametrize("fn,sql", _pairs())
 def test_matches_sql_odd(spark, odd, fn, sql):
     assert_same(fn(spark, odd), odd, sql)
+
+
+def test_global_rank_buckets_equal_single_bucket(spark):
+    """Ranks from quantile buckets equal a plain RANK window, ties and NULLs included."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tessera.operators.ranking import global_rank
+
+    # made-up values with many ties, a hot value and NULLs
+    rows = [(i, None if i % 17 == 0 else (i % 50) * 1.5 if i % 3 else 7.0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id bigint, v double")
+    want = {r["id"]: r["r"] for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_first())).alias("r")).collect()}
+    for kwargs in ({"single_bucket_max": 0, "buckets": 8}, {}):
+        got = {r["id"]: r["r"] for r in global_rank(df, "v", "r", **kwargs).collect()}
+        assert got == want
+    asc = {r["id"]: r["r"] for r in df.select("id", F.rank().over(Window.orderBy(F.col("v").asc_nulls_last())).alias("r")).collect()}
+    got = {r["id"]: r["r"] for r in global_rank(df, "v", "r", descending=False, nulls_first=False,
+                                                 single_bucket_max=0, buckets=8).collect()}
+    assert got == asc
