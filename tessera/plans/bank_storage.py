@@ -95,17 +95,21 @@ def copy_table(spark: SparkSession, source: DataFrame, path: str, name: str) ->
     """Write one table to ``path`` and compare the copy with the source.
 
     ``same`` is an exact multiset comparison: no row of either side is left
-    over after subtracting the other (``exceptAll``).
+    over after subtracting the other (``exceptAll``).  Row counts and the two
+    differences are tagged and summed in one aggregation.
     """
     source.write.parquet(path)
     copy = spark.read.schema(source.schema).parquet(path)
-    counts = source.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(
-        copy.agg(F.count(F.lit(1)).alias("copied_rows")))
-    left = source.exceptAll(copy).limit(1).agg(F.count(F.lit(1)).alias("_l"))
-    right = copy.exceptAll(source).limit(1).agg(F.count(F.lit(1)).alias("_r"))
-    return counts.crossJoin(left).crossJoin(right).select(
-        F.lit(name).alias("table_name"), "source_rows", "copied_rows",
-        ((F.col("source_rows") == F.col("copied_rows")) & (F.col("_l") == 0) & (F.col("_r") == 0)).alias("same"))
+
+    def tagged(df: DataFrame, i: int) -> DataFrame:
+        return df.select(*[F.lit(1 if j == i else 0).alias(f"_t{j}") for j in range(4)])
+
+    parts = tagged(source, 0).unionByName(tagged(copy, 1)).unionByName(
+        tagged(source.exceptAll(copy), 2)).unionByName(tagged(copy.exceptAll(source), 3))
+    sums = parts.agg(*[F.coalesce(F.sum(f"_t{j}"), F.lit(0)).cast("bigint").alias(f"_s{j}") for j in range(4)])
+    return sums.select(F.lit(name).alias("table_name"), F.col("_s0").alias("source_rows"),
+                       F.col("_s1").alias("copied_rows"),
+                       ((F.col("_s0") == F.col("_s1")) & (F.col("_s2") == 0) & (F.col("_s3") == 0)).alias("same"))
 
 
 def backup_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
