@@ -99,6 +99,8 @@ def ledger_ingest_stream(spark: SparkSession, folder: str, out_dir: str | None =
 
 ALERT_COLUMNS = "transaction_id bigint, big boolean, burst boolean, quick boolean, batch_id bigint"
 SEEN_COLUMNS = ["transaction_id", "from_account_id", "created_at", "amount_kzt"]
+SEEN_SCHEMA = ("transaction_id bigint, from_account_id bigint, created_at timestamp_ntz, amount_kzt decimal(18,2), "
+               "day date")
 
 
 def alert_handler(seen: str, alerts: str, span: dt.timedelta = dt.timedelta(hours=1)):
@@ -128,11 +130,13 @@ def alert_handler(seen: str, alerts: str, span: dt.timedelta = dt.timedelta(hour
         near = cells.select("_a", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b")).distinct()
         owned = cells.select("_a", F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_b")).distinct()
         if store.exists(spark, seen):
-            old = spark.read.schema(", ".join(f"{c} {t}" for c, t in [
-                ("transaction_id", "bigint"), ("from_account_id", "bigint"), ("created_at", "timestamp_ntz"),
-                ("amount_kzt", "decimal(18,2)")])).parquet(seen)
+            old = spark.read.schema(SEEN_SCHEMA).parquet(seen)
+            lo, hi = new.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first()
+            if lo is not None:
+                # the seen rows are stored by day: read only the days around the new rows
+                old = old.where(F.col("day").between(lo - dt.timedelta(days=1), hi + dt.timedelta(days=1)))
             old = old.join(near, (old["from_account_id"] == near["_a"]) & (bucket(old["created_at"]) == near["_b"]),
-                           "left_semi")
+                           "left_semi").select(*SEEN_COLUMNS)
             context = old.unionByName(new)
         else:
             context = new
@@ -147,7 +151,7 @@ def alert_handler(seen: str, alerts: str, span: dt.timedelta = dt.timedelta(hour
             done = spark.read.schema(ALERT_COLUMNS).parquet(alerts).where(F.col("batch_id") == batch_id)
             raised = raised.join(done.select("transaction_id"), "transaction_id", "left_anti")
         store.append(raised, alerts)
-        store.append(new, seen)
+        new.withColumn("day", F.to_date("created_at")).write.mode("append").partitionBy("day").parquet(seen)
 
     return handle
 
