@@ -57,3 +57,26 @@ def test_global_rank_buckets_equal_single_bucket(spark):
     got = {r["id"]: r["r"] for r in global_rank(df, "v", "r", descending=False, nulls_first=False,
                                                  single_bucket_max=0, buckets=8).collect()}
     assert got == asc
+
+
+def test_rank_within_groups_equals_window(spark):
+    """Ranks within groups from buckets equal a RANK window; NULL group keys form one group."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tessera.operators.ranking import rank_over
+
+    # made-up rows: a hot group, a NULL group key, tied and NULL values
+    rows = [(i, None if i % 11 == 0 else ("hot" if i % 4 else f"g{i % 7}"),
+             None if i % 13 == 0 else float((i * 7) % 90)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v double")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())
+    want = {r["id"]: r["r"] for r in df.select("id", F.rank().over(w).alias("r")).collect()}
+    for kwargs in ({"single_bucket_max": 0, "buckets": 6}, {}):
+        got = {r["id"]: r["r"] for r in rank_over(df, "v", "r", ["g"], **kwargs).collect()}
+        assert got == want
+    w2 = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last())
+    want2 = {r["id"]: r["r"] for r in df.select("id", F.rank().over(w2).alias("r")).collect()}
+    got2 = {r["id"]: r["r"] for r in rank_over(df, "v", "r", ["g"], descending=False, nulls_first=False,
+                                               single_bucket_max=0, buckets=6).collect()}
+    assert got2 == want2
