@@ -11,7 +11,7 @@ from tessera.operators.quality import duplicated, failed_rules, orphans, profile
 from tessera.operators.relational import fails, when_true
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import Tables, as_tables
+from tessera.sources.tables import as_tables
 
 # Currency codes the bank keeps accounts and requests in.
 KNOWN_CURRENCIES = ("KZT", "USD", "EUR", "RUB")

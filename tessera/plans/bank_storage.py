@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.changes import insert_if_absent
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import BANK_TABLES, SCHEMAS, STAFF_TABLES, Tables, as_tables, read_table
+from tessera.sources.tables import BANK_TABLES, SCHEMAS, STAFF_TABLES, as_tables, read_table
 
 
 LEDGER_COLUMNS = SCHEMAS["bank_transactions"]

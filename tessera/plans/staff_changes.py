@@ -21,7 +21,7 @@ from tessera.plans.sqltext import duck_round_div
 from tessera.plans.staff_queries import employee_counts
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import Tables, as_tables
+from tessera.sources.tables import as_tables
 
 
 def _times(col: str, factor: str) -> F.Column:

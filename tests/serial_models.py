@@ -7,7 +7,6 @@ the same decisions.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 from collections import defaultdict
 from decimal import Decimal, InvalidOperation
