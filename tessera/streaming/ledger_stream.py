@@ -151,7 +151,9 @@ def alert_handler(seen: str, alerts: str, span: dt.timedelta = dt.timedelta(hour
             done = spark.read.schema(ALERT_COLUMNS).parquet(alerts).where(F.col("batch_id") == batch_id)
             raised = raised.join(done.select("transaction_id"), "transaction_id", "left_anti")
         store.append(raised, alerts)
-        new.withColumn("day", F.to_date("created_at")).write.mode("append").partitionBy("day").parquet(seen)
+        by_day = new.withColumn("day", F.to_date("created_at"))
+        # one file per day and micro-batch rather than one per task and day
+        by_day.repartition("day").write.mode("append").partitionBy("day").parquet(seen)
 
     return handle
 
