@@ -63,3 +63,14 @@ def when_true(cond: Column) -> Column:
 def fails(cond: Column) -> Column:
     """A CHECK rule fails only when its test is false; unknown passes."""
     return ~F.coalesce(cond, F.lit(True))
+
+
+def natural_join(a: DataFrame, b: DataFrame, how: str = "inner") -> DataFrame:
+    """``a NATURAL JOIN b``: equi-join on every column name both share.
+
+    Shared columns appear once; NULL keys never match.
+    """
+    shared = [c for c in a.columns if c in b.columns]
+    if not shared:
+        raise ValueError("no shared columns to join on")
+    return a.join(b, shared, how)
