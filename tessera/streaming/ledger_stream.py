@@ -180,37 +180,77 @@ def suspicious_activity_stream(spark: SparkSession, folder: str, out_dir: str |
 
 # --- daily outgoing totals -------------------------------------------------------------
 
-VOLUME_COLUMNS = "from_account_id bigint, day date, out_count bigint, out_kzt decimal(38,2), batch_id bigint"
+TOTALS_COLUMNS = "from_account_id bigint, day date, out_count bigint, out_kzt decimal(38,2)"
 
 
-def volume_handler(seen: str, totals: str):
-    """foreachBatch function folding a micro-batch into per-day totals.
+def _part_day(day: F.Column) -> F.Column:
+    return F.coalesce(day.cast("string"), F.lit("none"))
+
 
-    The totals table is versioned; each version records the last micro-batch
-    it includes, so a re-executed micro-batch is not added twice.  The new
-    version is the old one plus the micro-batch's totals, joined by key
-    (from_account_id, day).  Seen ids are stored after the totals, so a stop
-    between the two writes is repaired by the re-executed micro-batch.
+def day_versions(spark: SparkSession, totals: str) -> dict[str, str]:
+    """For each stored day, the folder of the newest complete version holding it.
+
+    Each micro-batch writes a version ``v=<micro-batch id>`` containing only the
+    days it touched, one sub-folder per day; listing the folders is metadata
+    work, no data is read.
+    """
+    fs, root = store._fs(spark, totals)
+    if not fs.exists(root):
+        return {}
+    latest: dict[str, str] = {}
+    versions = sorted((st.getPath() for st in fs.listStatus(root)
+                       if st.isDirectory() and st.getPath().getName().startswith("v=")),
+                      key=lambda path: path.getName())
+    for v in versions:
+        if not fs.exists(v.suffix("/_SUCCESS")):
+            continue
+        for st in fs.listStatus(v):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("part_day="):
+                latest[name[len("part_day="):]] = str(st.getPath())
+    return latest
+
+
+def read_totals(spark: SparkSession, totals: str, days: list[str] | None = None) -> DataFrame:
+    """The current totals, optionally only of some days (as stored day keys)."""
+    latest = day_versions(spark, totals)
+    paths = [p for d, p in sorted(latest.items()) if days is None or d in days]
+    if not paths:
+        return spark.createDataFrame([], TOTALS_COLUMNS)
+    return spark.read.schema(TOTALS_COLUMNS).parquet(*paths)
+
+
+def volume_handler(seen: str, totals: str):
+    """foreachBatch function upserting a micro-batch into per-day totals.
+
+    The totals of the days the micro-batch touches are read, merged with its
+    totals by key (from_account_id, day) and written as version
+    ``v=<micro-batch id>`` of those days only; other days are not read or
+    rewritten.  A re-executed micro-batch finds its complete version and adds
+    nothing.  Seen ids are stored after the totals, so a stop between the two
+    writes is repaired by the re-executed micro-batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = store.latest_version(spark, totals)
-        old = spark.read.schema(VOLUME_COLUMNS).parquet(latest) if latest else spark.createDataFrame([], VOLUME_COLUMNS)
-        applied = old.agg(F.max("batch_id")).first()[0] if latest else None
         new = unseen(batch, seen, ["transaction_id", "from_account_id", "created_at", "amount_kzt"])
-        if applied is None or applied < batch_id:
-            delta = (new.where(F.col("from_account_id").isNotNull())
-                     .groupBy("from_account_id", F.to_date("created_at").alias("day"))
-                     .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_kzt").alias("_s")))
-            delta = delta.withColumnRenamed("from_account_id", "_a").withColumnRenamed("day", "_d")
-            on = (old["from_account_id"] == delta["_a"]) & old["day"].eqNullSafe(delta["_d"])
-            merged = old.join(delta, on, "full_outer").select(
+        version = f"{totals.rstrip('/')}/v={batch_id:012d}"
+        if not store.exists(spark, version + "/_SUCCESS"):
+            delta = materialize(
+                new.where(F.col("from_account_id").isNotNull())
+                .groupBy("from_account_id", F.to_date("created_at").alias("day"))
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_kzt").alias("_s")))
+            # the distinct calendar days of one micro-batch: a short list
+            touched = [r[0] for r in delta.select(_part_day(F.col("day"))).distinct().collect()]
+            old = read_totals(spark, totals, touched)
+            d = delta.withColumnRenamed("from_account_id", "_a").withColumnRenamed("day", "_d")
+            on = (old["from_account_id"] == d["_a"]) & old["day"].eqNullSafe(d["_d"])
+            merged = old.join(d, on, "full_outer").select(
                 F.coalesce(F.col("from_account_id"), F.col("_a")).alias("from_account_id"),
                 F.when(F.col("_a").isNotNull(), F.col("_d")).otherwise(F.col("day")).alias("day"),
                 (F.coalesce(F.col("out_count"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("out_count"),
-                (F.coalesce(F.col("out_kzt"), F.lit(0)) + F.coalesce(F.col("_s"), F.lit(0))).cast("decimal(38,2)").alias("out_kzt"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"))
-            store.write_version(merged, totals)
+                (F.coalesce(F.col("out_kzt"), F.lit(0)) + F.coalesce(F.col("_s"), F.lit(0))).cast("decimal(38,2)").alias("out_kzt"))
+            (merged.withColumn("part_day", _part_day(F.col("day"))).repartition("part_day")
+             .write.partitionBy("part_day").parquet(version))
         store.append(new, seen)
 
     return handle
@@ -226,8 +266,7 @@ def daily_volume_stream(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "daily_volume_stream")
     start_volume(spark, table_path(folder, "bank_transactions"), out_dir + "/seen", out_dir + "/totals",
                  out_dir + "/checkpoint")
-    latest = store.latest_version(spark, out_dir + "/totals")
-    return spark.read.schema(VOLUME_COLUMNS).parquet(latest).select("from_account_id", "day", "out_count", "out_kzt")
+    return read_totals(spark, out_dir + "/totals")
 
 
 LEDGER_INGEST_STREAM_SQL = """

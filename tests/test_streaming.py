@@ -90,7 +90,10 @@ def test_daily_volume_resumes_in_parts(spark, odd, tmp_path):
     args = (str(tmp_path / "seen"), str(tmp_path / "totals"), str(tmp_path / "ck"))
     ls.start_volume(spark, str(src), *args, max_files=1)
     ls.start_volume(spark, str(src), *args, max_files=1)
-    from tessera.sources import store
-    latest = store.latest_version(spark, str(tmp_path / "totals"))
-    got = spark.read.parquet(latest).select("from_account_id", "day", "out_count", "out_kzt")
+    versions = [p for p in (tmp_path / "totals").iterdir() if p.name.startswith("v=")]
+    assert len(versions) == 4
+    # a re-executed micro-batch (same id) changes nothing
+    handler = ls.volume_handler(str(tmp_path / "seen"), str(tmp_path / "totals"))
+    handler(spark.read.parquet(str(src / "part-003.parquet")), 3)
+    got = ls.read_totals(spark, str(tmp_path / "totals"))
     assert_same(got, odd, DAILY_VOLUME_SQL)
