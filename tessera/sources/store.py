@@ -16,14 +16,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _versions(spark: SparkSession, root: str) -> list[str]:
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return []
     names = []
@@ -35,7 +36,7 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 

@@ -29,7 +29,7 @@ LEDGER = SCHEMAS["bank_transactions"]
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:
     """A file becomes a one-file glob: file sources stream directories."""
-    fs, p = store._fs(spark, path)
+    fs, p = store.filesystem(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -194,7 +194,7 @@ def day_versions(spark: SparkSession, totals: str) -> dict[str, str]:
     days it touched, one sub-folder per day; listing the folders is metadata
     work, no data is read.
     """
-    fs, root = store._fs(spark, totals)
+    fs, root = store.filesystem(spark, totals)
     if not fs.exists(root):
         return {}
     latest: dict[str, str] = {}
