@@ -1,9 +1,13 @@
-"""Broadcast only behind a measured size, with a shuffle join beyond it."""
+"""Materializing derived data and the size limit for broadcasting it.
+
+A derived dimension is computed once into the shared checkpoint folder; its
+size is then measured on the stored data, and it is broadcast only below
+``BROADCAST_MAX_ROWS`` (beyond that the join is left to a shuffle).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
@@ -15,16 +19,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, cutting lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize a derived dimension and mark it for broadcast if it is small.
-
-    The row count is measured on the materialized data, so the broadcast is
-    bounded by a checked size; beyond ``max_rows`` the caller's join runs as a
-    shuffle join planned by Spark.
-    """
-    df = materialize(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
