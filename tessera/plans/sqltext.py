@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL text used by the reference queries kept beside jobs.
+"""Pieces of DuckDB SQL text for the SQL that states what jobs return.
 
 DuckDB divides decimals in floating point, so an exactly rounded quotient is
 written with integer arithmetic: round half away from zero of num / den.

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it equals that SQL on DuckDB."""
+"""Every job that has DuckDB SQL beside it returns what that SQL returns."""
 
 from __future__ import annotations
 
