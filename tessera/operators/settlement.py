@@ -205,10 +205,11 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
         else debits.withColumn("need", F.col("amount"))
     debits = materialize(debits)
     guess = debits.where(F.col("pre_reason").isNull()) if "pre_reason" in debits.columns else debits
-    guess = materialize(guess.select("seq"))
+    guess = guess.select("seq")
     decisions = materialize(fold_once(openings, debits, credit_of(guess), rules))
     for round_no in range(1, max_rounds + 1):
-        now = materialize(decisions.where(F.col("result") == rules.success).select("seq"))
+        # a filter of materialized decisions: cheap to recompute where it is used
+        now = decisions.where(F.col("result") == rules.success).select("seq")
         # requests whose acceptance differs from the guess, both ways (joins by column name)
         moved = now.join(guess, "seq", "left_anti").unionByName(guess.join(now, "seq", "left_anti"))
         targets = materialize(credit_of(moved).select("account_id").distinct())
