@@ -56,6 +56,15 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
+def create_table(spark: SparkSession, root: str, schema: str) -> str:
+    """``CREATE TABLE IF NOT EXISTS``: an empty typed first version, unless the
+    table already has a complete version.  Returns the current version."""
+    current = latest_version(spark, root)
+    if current is not None:
+        return current
+    return write_version(spark.createDataFrame([], schema), root)
+
+
 def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """The newest complete version, or an empty table of ``schema``."""
     path = latest_version(spark, root)

@@ -142,3 +142,11 @@ def test_normalize_wide_parts_are_distinct(spark, tiny, tmp_path):
     for r in out:
         part = spark.read.parquet(str(tmp_path / f"part_{r['part']}"))
         assert part.count() == part.distinct().count() == r["rows"]
+
+
+def test_create_table_if_not_exists(spark, tmp_path):
+    root = str(tmp_path / "t")
+    first = store.create_table(spark, root, "id bigint, name string")
+    assert spark.read.parquet(first).count() == 0
+    assert store.create_table(spark, root, "id bigint, name string") == first
+    assert store.read_latest(spark, root).schema.simpleString() == "struct<id:bigint,name:string>"
