@@ -7,8 +7,9 @@ refusal, so each account's events are folded in order.
 
 The cross-account dependency is resolved by iterating to a fixed point:
 
-1. guess the accepted set (initially every request that passes the
-   stateless checks);
+1. guess the accepted set (initially empty: no credits are seen, which on
+   the bank's data converges in fewer rounds than guessing that every
+   request passing the stateless checks is accepted);
 2. per account, fold in ``seq`` order its opening balance, its own debits and
    the credits of requests accepted in the current guess (a credit is seen
    only by strictly later requests);
@@ -187,7 +188,8 @@ def fold_once(openings: DataFrame, debits: DataFrame, credits: DataFrame, rules:
     return ordered.mapInArrow(_folder(rules), DECISION_COLUMNS)
 
 
-def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_rounds: int = 50) -> DataFrame:
+def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_rounds: int = 50,
+           start: str = "none") -> DataFrame:
     """Iterate ``fold_once`` until the accepted set is stable.
 
     ``openings``: (account_id, balance) of every account.
@@ -205,7 +207,7 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
         else debits.withColumn("need", F.col("amount"))
     debits = materialize(debits)
     guess = debits.where(F.col("pre_reason").isNull()) if "pre_reason" in debits.columns else debits
-    guess = guess.select("seq")
+    guess = guess.select("seq") if start == "all" else guess.select("seq").limit(0)
     decisions = materialize(fold_once(openings, debits, credit_of(guess), rules))
     for round_no in range(1, max_rounds + 1):
         # a filter of materialized decisions: cheap to recompute where it is used
