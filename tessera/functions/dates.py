@@ -41,3 +41,14 @@ def ntz(text: str | dt.datetime) -> Column:
 def micros_after(ts: Column, micros: int = 1) -> Column:
     """``ts`` plus a number of microseconds."""
     return ts + F.make_dt_interval(secs=F.lit(micros / 1_000_000).cast("decimal(18,6)"))
+
+
+def epoch_seconds(ts: str | Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a timestamp without zone.
+
+    Computed on the wall-clock value itself, so it does not depend on the
+    session time zone (casting to a zoned timestamp would shift values around
+    daylight-saving changes).
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("SECOND", ntz("1970-01-01 00:00:00"), c)

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import epoch_seconds
 from tessera.operators.sizing import materialize
 from tessera.plans.bank_reports import activity_flags
 from tessera.session import run_dir
@@ -120,7 +121,7 @@ def alert_handler(seen: str, alerts: str, span: dt.timedelta = dt.timedelta(hour
     width = int(span.total_seconds())
 
     def bucket(c: F.Column) -> F.Column:
-        return F.floor(F.unix_seconds(c.cast("timestamp")) / width).cast("bigint")
+        return F.floor(epoch_seconds(c) / width).cast("bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -80,3 +80,17 @@ def test_rank_within_groups_equals_window(spark):
     got2 = {r["id"]: r["r"] for r in rank_over(df, "v", "r", ["g"], descending=False, nulls_first=False,
                                                single_bucket_max=0, buckets=6).collect()}
     assert got2 == want2
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    """Timestamps have no zone: a session zone with daylight-saving changes
+    (the data spans the March change) gives the same flags and day totals."""
+    from tessera.plans import bank_ledger, bank_reports
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same(bank_reports.suspicious_activity(spark, odd), odd, bank_reports.SUSPICIOUS_ACTIVITY_SQL)
+        assert_same(bank_ledger.daily_limit_check(spark, odd), odd, bank_ledger.DAILY_LIMIT_CHECK_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
