@@ -84,7 +84,12 @@ def rank_over(df: DataFrame, value: str, out: str = "rank", partition_by: Sequen
             return left.withColumn(name, F.lit(number).cast("bigint"))
         return left.join(right, _null_safe_on(left, right, pairs), "left")
 
-    value_rank = attach(attach(ranked, offsets, "_o_", [("_b", "_o_b")]), group_nulls, "_z_")
+    if cuts or keys:
+        with_offsets = attach(ranked, offsets, "_o_", [("_b", "_o_b")])
+    else:
+        # a single bucket (a measured, bounded number of distinct values): no earlier buckets
+        with_offsets = ranked.withColumn("_off", F.lit(0).cast("bigint"))
+    value_rank = attach(with_offsets, group_nulls, "_z_")
     lead = F.coalesce(F.col("_nulls"), F.lit(0)) if nulls_first else F.lit(0)
     value_rank = value_rank.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(value).alias("_r_v"),
                                    (lead + F.col("_off") + F.col("_before") + 1).cast("int").alias(out))
