@@ -188,8 +188,36 @@ def fold_once(openings: DataFrame, debits: DataFrame, credits: DataFrame, rules:
     return ordered.mapInArrow(_folder(rules), DECISION_COLUMNS)
 
 
+def safe_accounts(openings: DataFrame, debits: DataFrame, rules: Rules) -> DataFrame:
+    """Accounts whose debits cannot be refused for funds or the daily limit.
+
+    An account is safe when its opening balance covers the sum of all its
+    candidate debits (or is NULL and a NULL balance passes), and on each day
+    the largest ledger opening plus all that day's KZT amounts stays within
+    the smallest limit its checked debits carry.  Credits only add money and
+    refusals only remove amounts, so every decision of a safe account is
+    known without folding: its stateless outcome, else success.  Accounts
+    without debits are safe.  Both tests are aggregations, so a very busy
+    account costs no more than any other.
+    """
+    per_account = debits.groupBy("account_id").agg(F.sum("need").alias("_need"))
+    per_day = debits.groupBy("account_id", "day").agg(
+        F.max(F.when(F.col("check_limit") & F.col("day_limit").isNotNull(), F.col("day_opening"))).alias("_open"),
+        F.min(F.when(F.col("check_limit") & F.col("day_limit").isNotNull(), F.col("day_limit"))).alias("_limit"),
+        F.sum(F.coalesce(F.col("kzt"), F.lit(0))).alias("_kzt"))
+    limit_risk = per_day.where(F.col("_limit").isNotNull()
+                               & (F.coalesce(F.col("_open"), F.lit(0)) + F.col("_kzt") > F.col("_limit"))).select(
+        "account_id").distinct()
+    o = openings.join(per_account, "account_id", "left")
+    if rules.null_balance_refuses:
+        funds_ok = F.col("_need").isNull() | (F.col("balance").isNotNull() & (F.col("balance") >= F.col("_need")))
+    else:
+        funds_ok = F.col("_need").isNull() | F.col("balance").isNull() | (F.col("balance") >= F.col("_need"))
+    return o.where(funds_ok).select("account_id").join(limit_risk, "account_id", "left_anti")
+
+
 def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_rounds: int = 50,
-           start: str = "none") -> DataFrame:
+           start: str = "none", fast_path: bool = True) -> DataFrame:
     """Iterate ``fold_once`` until the accepted set is stable.
 
     ``openings``: (account_id, balance) of every account.
@@ -199,29 +227,72 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
     ``credit_of``: function from a set of request seqs to the credit rows
     (account_id, seq, amount) those requests produce when accepted.
 
-    After the first full pass only the accounts whose incoming credits changed
-    are folded again; every other account's fold has the same inputs and so
-    the same result.  Returns the materialized decisions of the fixed point.
+    With ``fast_path`` the accounts that cannot refuse (``safe_accounts``)
+    are decided without folding and get their closing balance by
+    aggregation; their decision rows carry no balance or day total.  After the
+    first pass only the accounts whose incoming credits changed are folded
+    again; every other account's fold has the same inputs and so the same
+    result.  ``start`` is the first guess of the accepted set: ``"all"``
+    requests passing the stateless checks, or ``"none"``; either reaches the
+    same fixed point, in a different number of rounds.
+    Returns the materialized decisions of the fixed point.
     """
-    debits = debits.withColumn("need", F.coalesce(F.col("need"), F.col("amount"))) if "need" in debits.columns \
-        else debits.withColumn("need", F.col("amount"))
-    debits = materialize(debits)
-    guess = debits.where(F.col("pre_reason").isNull()) if "pre_reason" in debits.columns else debits
+    for name, typ in EVENT_FIELDS:
+        if name not in debits.columns and name not in ("kind", "balance"):
+            debits = debits.withColumn(name, F.lit(None).cast(typ))
+    debits = materialize(debits.withColumn("need", F.coalesce(F.col("need"), F.col("amount"))))
+    fixed = safe = None
+    all_openings = openings
+    if fast_path:
+        safe = materialize(safe_accounts(openings, debits, rules))
+        safe_debits = debits.join(safe, "account_id", "left_semi")
+        fixed = materialize(safe_debits.select(
+            "account_id", "seq", F.coalesce("pre_reason", "post_reason", F.lit(rules.success)).alias("result"),
+            "amount"))
+        openings = openings.join(safe, "account_id", "left_anti")
+        debits = debits.join(safe, "account_id", "left_anti")
+
+    def to_folded(credits: DataFrame) -> DataFrame:
+        return credits if safe is None else credits.join(safe, "account_id", "left_anti")
+
+    guess = debits.where(F.col("pre_reason").isNull())
     guess = guess.select("seq") if start == "all" else guess.select("seq").limit(0)
-    decisions = materialize(fold_once(openings, debits, credit_of(guess), rules))
+    if fixed is not None:
+        guess = guess.unionByName(fixed.where(F.col("result") == rules.success).select("seq"))
+    decisions = fold_once(openings, debits, to_folded(credit_of(guess)), rules)
+    if fixed is not None:
+        decisions = decisions.unionByName(fixed.select(
+            "account_id", "seq", "result", F.lit(None).cast("decimal(38,2)").alias("balance_after"),
+            F.lit(None).cast("decimal(38,8)").alias("day_total")))
+    decisions = materialize(decisions)
     for round_no in range(1, max_rounds + 1):
         # a filter of materialized decisions: cheap to recompute where it is used
         now = decisions.where(F.col("result") == rules.success).select("seq")
         # requests whose acceptance differs from the guess, both ways (joins by column name)
         moved = now.join(guess, "seq", "left_anti").unionByName(guess.join(now, "seq", "left_anti"))
-        targets = materialize(credit_of(moved).select("account_id").distinct())
+        targets = materialize(to_folded(credit_of(moved).select("account_id").distinct()))
         stable = targets.limit(1).count() == 0
         log.info("settlement round %d: %s", round_no, "stable" if stable else "refolding changed accounts")
         if stable:
-            return decisions
+            break
         guess = now
         part = fold_once(openings.join(targets, "account_id", "left_semi"),
                          debits.join(targets, "account_id", "left_semi"),
                          credit_of(guess).join(targets, "account_id", "left_semi"), rules)
         decisions = materialize(decisions.join(targets, "account_id", "left_anti").unionByName(part))
-    raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
+    else:
+        raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
+    if fixed is None:
+        return decisions
+    # closing balances of the safe accounts: opening - accepted debits + final credits
+    accepted = decisions.where(F.col("result") == rules.success).select("seq")
+    spent = fixed.where(F.col("result") == rules.success).groupBy("account_id").agg(F.sum("amount").alias("_d"))
+    received = (credit_of(accepted).join(safe, "account_id", "left_semi").groupBy("account_id")
+                .agg(F.sum("amount").alias("_c")))
+    closing = (all_openings.join(safe, "account_id", "left_semi").join(spent, "account_id", "left")
+               .join(received, "account_id", "left").select(
+                   "account_id", F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("result"),
+                   (F.col("balance") - F.coalesce(F.col("_d"), F.lit(0)) + F.coalesce(F.col("_c"), F.lit(0)))
+                   .cast("decimal(38,2)").alias("balance_after"),
+                   F.lit(None).cast("decimal(38,8)").alias("day_total")))
+    return materialize(decisions.unionByName(closing))
