@@ -18,7 +18,7 @@ changes a component.
 
 Defined results: capital A-Z count as a-z; a text of one to four words is one
 shingle; null and blank texts have no shingles and are linked with nothing;
-repeated rows each get a row; an id that is null stays null and its document is
+repeated rows each get a row, and rows that share an id are taken for copies; an id that is null stays null and its document is
 left out of the links; other columns are ignored and may have any name.
 """
 
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import smallest_reachable
 from tessera.llm.text_hashes import distinct_shingles, mixed, shingles
 from tessera.llm.words import documents
-from tessera.operators.sizing import materialize
+from tessera.operators.sizing import BROADCAST_MAX_ROWS, materialize
 
 SIMILAR_PCT = 80
 
@@ -130,13 +130,29 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "b": batch.column("b").take(pa.array(kept, pa.int64()))})
 
 
+def _measured(rows: DataFrame) -> DataFrame:
+    """``rows`` stored once, and marked for broadcast if they are few."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_MAX_ROWS else stored
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of ids ``a``, ``b`` whose whole sets are similar."""
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = materialize(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, hashes binary"))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b").select("a", "b", "x", "y"))
-    return materialize(both.mapInArrow(_verify, "a long, b long"))
+    pairs = materialize(pairs)
+    wanted = _measured(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, hashes binary"))
+    both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b")
+            .join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a").select("a", "b", "x", "y"))
+    return materialize(both.mapInArrow(_verify, "a long, b long").distinct())
+
+
+def _may_be_similar(shared, n, m):
+    """Whether sets of ``n`` and ``m`` shingles with ``shared`` common ones in
+    their prefixes can reach the similarity: behind its prefix a set has too few
+    shingles left to make up for a small common part."""
+    behind = F.ceil(F.greatest(n, m) * SIMILAR_PCT / 100) - 1
+    return ((100 * F.least(n, m) >= SIMILAR_PCT * F.greatest(n, m))
+            & ((100 + SIMILAR_PCT) * (shared + behind) >= SIMILAR_PCT * (n + m)))
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -149,24 +165,30 @@ def _signatures(docs: DataFrame) -> DataFrame:
 def _links(signed: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the smallest ids of different sets, enough of them to give
     the right components."""
-    sets = (signed.where("n > 0 and doc_id is not null").groupBy("n", "set_key")
-            .agg(F.min("doc_id").alias("id"), F.any_value("prefix_key").alias("prefix_key"), F.any_value("prefix").alias("prefix")))
-    members = sets.withColumn("grp", F.min("id").over(Window.partitionBy("n", "prefix_key")))
-    members = materialize(members.withColumn("prefix", F.when(F.col("id") == F.col("grp"), F.col("prefix"))).drop("prefix_key", "set_key"))
+    sets = (signed.where("n > 0 and doc_id is not null").groupBy("n", "set_key", "prefix_key")
+            .agg(F.min("doc_id").alias("id")))
+    members = materialize(sets.withColumn("grp", F.min("id").over(Window.partitionBy("n", "prefix_key"))))
 
     # prefix shingles that at least two groups share
     by_shingle = Window.partitionBy("shingle").orderBy("grp")
     shared = materialize(
-        members.where("prefix is not null").select("grp", "n", F.posexplode("prefix").alias("pos", "shingle"))
+        signed.select("set_key", F.col("doc_id").alias("grp"), "prefix")
+        .join(members.where("id = grp").select("set_key", "grp", "n"), ["set_key", "grp"])
+        .select("grp", "n", F.explode("prefix").alias("shingle"))
         .withColumn("before", F.lag("grp").over(by_shingle)).withColumn("after", F.lead("grp").over(by_shingle))
-        .where("before is not null or after is not null").drop("before", "after"))
+        .where("before <> grp or after <> grp").select("grp", "n", "shingle"))
 
-    # one partner for each group and shared shingle, among groups of about its size
+    # the most likely partner of each group, among groups of about its size
     band = F.log("n") / F.log(F.lit(1.25))
-    partners = [shared.withColumn("a", F.min("grp").over(Window.partitionBy("shingle", F.floor(band + shift))))
-                .select("a", F.col("grp").alias("b")) for shift in (0.0, 0.5)]
-    within = members.select(F.col("grp").alias("a"), F.col("id").alias("b"))
-    first = _similar(partners[0].union(partners[1]).union(within).where("a <> b").distinct(), texts)
+    partners = []
+    for shift in (0.0, 0.5):
+        near = Window.partitionBy("shingle", F.floor(band + shift))
+        counted = (shared.withColumn("least", F.min(F.struct("grp", "n")).over(near)).where("least.grp <> grp")
+                   .groupBy(F.col("grp").alias("b"), "n", F.col("least.grp").alias("a"), F.col("least.n").alias("m"))
+                   .agg(F.count("*").alias("shared")).where(_may_be_similar(F.col("shared"), F.col("n"), F.col("m"))))
+        partners.append(counted.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b"))
+    within = members.where("id <> grp").select(F.col("grp").alias("a"), F.col("id").alias("b"))
+    first = _similar(partners[0].union(partners[1]).union(within).distinct(), texts)
 
     # every further pair between what is still apart
     part_of = smallest_reachable(first)
@@ -177,17 +199,16 @@ def _links(signed: DataFrame, texts: DataFrame) -> DataFrame:
     apart = open_.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l <> h").select("shingle")
     open_ = materialize(open_.join(apart, "shingle"))
     x, y = open_.alias("x"), open_.alias("y")
-    longest = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp"))
                    & ((F.col("x.low") != F.col("y.low")) | (F.col("x.low") != F.col("x.high")) | (F.col("y.low") != F.col("y.high")))
-                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n"))
-                   & ((100 + SIMILAR_PCT) * longest >= SIMILAR_PCT * (F.col("x.n") + F.col("y.n")))
-                   ).select(F.col("x.grp").alias("g"), F.col("y.grp").alias("h")).distinct()
+                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n")))
+    pairs = (pairs.groupBy(F.col("x.grp").alias("g"), F.col("y.grp").alias("h"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
+             .agg(F.count("*").alias("shared")).where(_may_be_similar(F.col("shared"), F.col("n"), F.col("m"))).select("g", "h"))
     inside = groups.where("low <> high").select(F.col("grp").alias("g"), F.col("grp").alias("h"))
     left = placed.select(F.col("grp").alias("g"), F.col("id").alias("a"), F.col("component").alias("ca"))
     right = placed.select(F.col("grp").alias("h"), F.col("id").alias("b"), F.col("component").alias("cb"))
     rest = pairs.union(inside).join(left, "g").join(right, "h").where("ca <> cb").select("a", "b").distinct()
-    return first.union(_similar(materialize(rest), texts))
+    return first.union(_similar(rest, texts))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -7,17 +7,12 @@ are represented by 64-bit hashes.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 SHINGLE_WORDS = 5
 
-# Bits of the hashed set that tells which shingles can be wanted ones.
-_FILTER_BITS = 1 << 17
-
 
 def documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The table ``name`` of ``folder``."""
@@ -50,25 +45,6 @@ def with_shingles(rows: DataFrame, text: str, out: str, k: int = SHINGLE_WORDS)
             .withColumn(out, shingle_hashes(F.col("_hashes"), k)).drop("_hashes"))
 
 
-class HashFilter:
-    """A fixed-size hashed set of 64-bit values: it never misses a member and
-    lets a few others through, so it may only be used ahead of an exact test."""
-
-    def __init__(self, values: list[int]):
-        bits = [0] * (_FILTER_BITS // 64)
-        for v in values:
-            slot = v & (_FILTER_BITS - 1)
-            bits[slot >> 6] |= 1 << (slot & 63)
-        signed = [b - (1 << 64) if b >> 63 else b for b in bits]
-        self._bits = F.from_json(F.lit("[" + ",".join(map(str, signed)) + "]"), "array<bigint>")
-
-    def may_hold(self, value: Column) -> Column:
-        """False only for values that were never added."""
-        slot = value.bitwiseAND(F.lit(_FILTER_BITS - 1))
-        word = F.get(self._bits, F.shiftright(slot, 6).cast("int"))
-        return F.call_function("getbit", word, slot.bitwiseAND(F.lit(63)).cast("int")) == 1
-
-
-def either(conditions: list[Column]) -> Column:
-    """True where at least one condition holds."""
-    return reduce(lambda a, b: a | b, conditions)
+def constants(values: list[int]) -> Column:
+    """A constant array of 64-bit integers."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
