@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import smallest_reachable
 from tessera.llm.text_hashes import distinct_shingles, mixed, shingles
-from tessera.llm.words import documents
-from tessera.operators.sizing import BROADCAST_MAX_ROWS, materialize
+from tessera.llm.words import documents, stored_small
+from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
 
@@ -130,16 +130,10 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "b": batch.column("b").take(pa.array(kept, pa.int64()))})
 
 
-def _measured(rows: DataFrame) -> DataFrame:
-    """``rows`` stored once, and marked for broadcast if they are few."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_MAX_ROWS else stored
-
-
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of ids ``a``, ``b`` whose whole sets are similar."""
     pairs = materialize(pairs)
-    wanted = _measured(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    wanted = stored_small(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     sets = materialize(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, hashes binary"))
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a").select("a", "b", "x", "y"))

@@ -48,7 +48,7 @@ def _measured(rows: DataFrame) -> DataFrame:
                             lines.alias("lines"))
     # windows sorted by content stand next to their repeats
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     counted = counted.select(
         "row", "n_words",
         F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),

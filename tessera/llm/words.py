@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.sizing import BROADCAST_MAX_ROWS, materialize
+
 SPACES = " \t\n\x0b\f\r"
 SHINGLE_WORDS = 5
 
@@ -48,3 +50,9 @@ def with_shingles(rows: DataFrame, text: str, out: str, k: int = SHINGLE_WORDS)
 def constants(values: list[int]) -> Column:
     """A constant array of 64-bit integers."""
     return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
+def stored_small(rows: DataFrame) -> DataFrame:
+    """``rows`` stored once, and marked for broadcast if they are few."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_MAX_ROWS else stored
