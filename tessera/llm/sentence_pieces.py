@@ -19,8 +19,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -138,22 +137,25 @@ class PieceCoder:
             at = start
         return out[::-1]
 
-    def encode(self, text: bytes) -> list[int]:
-        if not text:
-            return []
-        known, found = self.known, []
-        for stretch in _STRETCH.findall(b" " + text):
-            pieces = known.get(stretch)
-            if pieces is None:
+    def encode(self, text: bytes) -> tuple[np.ndarray, bool]:
+        """The piece ids of ``text``, and whether they decode to it again."""
+        known, found, restored = self.known, [], True
+        for stretch in _STRETCH.findall(b" " + text) if text else ():
+            ids = known.get(stretch)
+            if ids is None:
                 pieces = self.best(stretch)
-                if len(known) >= _REMEMBERED:
-                    known.clear()
-                if len(stretch) <= 64:
-                    known[stretch] = pieces
-            found.append(pieces)
-        return list(chain.from_iterable(found))
-
-    def decode(self, ids: list[int]) -> bytes:
+                ids = np.array(pieces, np.int32).tobytes()
+                if b" " + self.decode(pieces) != stretch:
+                    restored = False
+                elif len(stretch) <= 64:
+                    if len(known) >= _REMEMBERED:
+                        known.clear()
+                    known[stretch] = ids
+            found.append(ids)
+        return np.frombuffer(b"".join(found), np.int32), restored
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        """The text that was encoded as ``ids``."""
         return b"".join(map(self.plain.__getitem__, ids))[1:]
 
 
@@ -191,9 +193,9 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
                 ids, ends, restored = [], [0], []
                 for text in part.column(1).cast(pa.binary()):
                     text = text.as_py() or b""
-                    found = coder.encode(text)
-                    restored.append(coder.decode(found) == text)
-                    ids.append(np.array(found, np.int32))
+                    found, same = coder.encode(text)
+                    restored.append(same)
+                    ids.append(found)
                     ends.append(ends[-1] + len(found))
                 yield pa.record_batch({
                     "doc_id": part.column(0),
