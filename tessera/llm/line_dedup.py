@@ -1,16 +1,18 @@
 """Removing lines that repeat earlier lines, exactly or nearly, across documents.
 
 Lines are ordered by document id and place.  A line goes when an earlier one has a set
-of words with a Jaccard similarity of at least 0.8, which includes exact copies.
+of tokens with a Jaccard similarity of at least 0.8, which includes exact copies.  The
+tokens of a line are its runs of five words; a shorter line is one token.
 
-Exact copies are collapsed first.  The words of each distinct line are then put in order
+Exact copies are collapsed first.  The tokens of each distinct line are then put in order
 of rarity, and two similar lines must share one of the rarest, the prefix; lines of too
-different length, or whose common word stands too late in one of them, are passed over.
-Rarity comes from a hashed count table of fixed size, built from all lines.
+different length, or whose common token stands too late in one of them, are passed over.
+A token counts as rare if it starts with a rare word, by a hashed count table of fixed
+size that is built from all lines.
 
 A line needs only one earlier match to go.  So each line is first compared with its most
 likely earlier partner, and only lines that this leaves are compared with all others that
-share a prefix word; big families of near copies thus never meet pair by pair.
+share a prefix token; big families of near copies thus never meet pair by pair.
 
 Defined results: lines without a word stay; a null text stays null; rows without an id
 stay as they are and are not compared; rows that share an id count as one document; an
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import constants, documents, stored_small, words
+from tessera.llm.words import SHINGLE_WORDS, constants, documents, stored_small, word_hashes
 from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
@@ -53,27 +55,32 @@ def _rarity(lines: DataFrame) -> Column:
     return constants(ranks)
 
 
-def _rare_first(line: Column, rarity: Column) -> Column:
-    """The distinct words of a line as numbers that sort by rarity."""
-    def number(word: Column) -> Column:
-        h = F.xxhash64(word)
+def _with_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
+    """The places of ``lines`` and ``w``, their distinct tokens as numbers that
+    sort by rarity."""
+    hashed = lines.select(*_PLACE, word_hashes(F.col("line")).alias("h"))
+
+    def number(h: Column, i: Column) -> Column:
         rank = F.get(rarity, h.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int"))
-        return F.shiftleft(rank, 51).bitwiseOR(F.shiftrightunsigned(h, 13))
+        token = F.xxhash64(h, *[F.get("h", i + j) for j in range(1, SHINGLE_WORDS)])
+        return F.shiftleft(rank, 51).bitwiseOR(F.shiftrightunsigned(token, 13))
 
-    return F.sort_array(F.array_distinct(F.transform(words(line), number)))
+    runs = F.transform(F.slice("h", F.lit(1), F.greatest(F.size("h") - (SHINGLE_WORDS - 1), F.lit(0))), number)
+    tokens = F.when(F.size("h") < SHINGLE_WORDS, F.array(F.shiftrightunsigned(F.xxhash64("h"), 1))).otherwise(runs)
+    return hashed.select(*_PLACE, F.sort_array(F.array_distinct(tokens)).alias("w"))
 
 
 def _compatible(n: Column, at: Column, m: Column, there: Column) -> Column:
-    """The length filter and the positional filter for a common word."""
+    """The length filter and the positional filter for a common token."""
     return ((100 * F.least(n, m) >= SIMILAR_PCT * F.greatest(n, m))
             & ((100 + SIMILAR_PCT) * F.least(n - at, m - there) >= SIMILAR_PCT * (n + m)))
 
 
 def _matched(pairs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
-    """The places ``late`` of pairs whose word sets are similar."""
+    """The places ``late`` of pairs whose token sets are similar."""
     pairs = materialize(pairs)
     wanted = stored_small(pairs.select("early.*").union(pairs.select("late.*")).distinct())
-    sets = materialize(lines.join(wanted, _PLACE).select(F.struct(*_PLACE).alias("place"), _rare_first(F.col("line"), rarity).alias("w")))
+    sets = materialize(_with_tokens(lines.join(wanted, _PLACE), rarity).select(F.struct(*_PLACE).alias("place"), "w"))
     both = (pairs.join(sets.select(F.col("place").alias("early"), F.col("w").alias("x")), "early")
             .join(sets.select(F.col("place").alias("late"), F.col("w").alias("y")), "late"))
     both = both.select("late", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
@@ -83,19 +90,19 @@ def _matched(pairs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
 def _near_copies(lines: DataFrame) -> DataFrame:
     """Places of the distinct ``lines`` that are similar to an earlier one."""
     rarity = _rarity(lines)
-    sets = lines.select(*_PLACE, _rare_first(F.col("line"), rarity).alias("w"))
+    sets = _with_tokens(lines, rarity)
     n = F.size("w")
     prefix = F.slice("w", F.lit(1), n - F.ceil(n * SIMILAR_PCT / 100).cast("int") + 1)
-    by_word = Window.partitionBy("word").orderBy(*_PLACE)
+    by_token = Window.partitionBy("token").orderBy(*_PLACE)
     shared = materialize(
-        sets.select(*_PLACE, n.alias("n"), F.posexplode_outer(prefix).alias("at", "word"))
-        .withColumn("before", F.lag("n").over(by_word)).withColumn("after", F.lead("n").over(by_word))
-        .where("before is not null or after is not null").select("word", "n", "at", F.struct(*_PLACE).alias("place")))
+        sets.select(*_PLACE, n.alias("n"), F.posexplode_outer(prefix).alias("at", "token"))
+        .withColumn("before", F.lag("n").over(by_token)).withColumn("after", F.lead("n").over(by_token))
+        .where("before is not null or after is not null").select("token", "n", "at", F.struct(*_PLACE).alias("place")))
 
     band = F.log("n") / F.log(F.lit(1.25))
     likely = []
     for shift in (0.0, 0.5):
-        near = Window.partitionBy("word", F.floor(band + shift))
+        near = Window.partitionBy("token", F.floor(band + shift))
         met = shared.withColumn("least", F.min(F.struct("place", "n", "at")).over(near)).where(
             (F.col("least.place") < F.col("place")) & _compatible(F.col("n"), F.col("at"), F.col("least.n"), F.col("least.at")))
         counted = met.groupBy(F.col("least.place").alias("early"), F.col("place").alias("late")).count()
@@ -104,7 +111,7 @@ def _near_copies(lines: DataFrame) -> DataFrame:
 
     open_ = shared.join(first.select(F.struct(*_PLACE).alias("place")), "place", "left_anti")
     x, y = shared.alias("x"), open_.alias("y")
-    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.place") < F.col("y.place"))
+    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.place") < F.col("y.place"))
                    & _compatible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
     pairs = pairs.select(F.col("x.place").alias("early"), F.col("y.place").alias("late")).distinct()
     return first.union(_matched(pairs, lines, rarity))
