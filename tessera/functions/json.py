@@ -24,13 +24,19 @@ def json_text(doc: Column, key: str) -> Column:
     return F.get_json_object(doc, _path(key))
 
 
+def json_plain(doc: Column, key: str) -> Column:
+    """Like ``json_text``, with numbers in plain notation and all their digits."""
+    plain = F.try_variant_get(F.try_parse_json(doc), _path(key), "string")
+    return F.coalesce(plain, json_text(doc, key))
+
+
 def json_decimal(doc: Column, key: str, as_type: str = "decimal(38,2)") -> Column:
     """A top-level field as a decimal: a JSON number or numeric text counts.
 
     A missing key, JSON null, other text or unparsable JSON gives NULL; the
     cast rounds half up to the scale of ``as_type``.
     """
-    return json_text(doc, key).try_cast(as_type)
+    return json_plain(doc, key).try_cast(as_type)
 
 
 def json_object(*pairs: tuple[str, Column]) -> Column:

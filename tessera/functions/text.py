@@ -12,8 +12,9 @@ def full_name(first: str | Column = "first_name", last: str | Column = "last_nam
 
 
 def email_key(email: str | Column = "email") -> Column:
-    """Lookup key of an email: surrounding spaces removed, lower-cased."""
-    return F.lower(F.trim(_col(email)))
+    """Lookup key of an email: surrounding spaces removed, and each character
+    lower-cased on its own, so that its place in a word does not matter."""
+    return F.array_join(F.transform(F.split(F.trim(_col(email)), ""), lambda c: F.lower(c)), "")
 
 
 def text_or_empty(c: str | Column) -> Column:

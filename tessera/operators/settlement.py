@@ -31,6 +31,8 @@ import sys
 from typing import Iterator
 
 import pyarrow as pa
+from itertools import count
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -216,7 +218,7 @@ def safe_accounts(openings: DataFrame, debits: DataFrame, rules: Rules) -> DataF
     return o.where(funds_ok).select("account_id").join(limit_risk, "account_id", "left_anti")
 
 
-def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_rounds: int = 50,
+def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules,
            start: str = "none", fast_path: bool = True) -> DataFrame:
     """Iterate ``fold_once`` until the accepted set is stable.
 
@@ -235,7 +237,8 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
     result.  ``start`` is the first guess of the accepted set: ``"all"``
     requests passing the stateless checks, or ``"none"``; either reaches the
     same fixed point, in a different number of rounds.
-    Returns the materialized decisions of the fixed point.
+    Every round decides at least the earliest request still open, so the rounds
+    end.  Returns the materialized decisions of the fixed point.
     """
     for name, typ in EVENT_FIELDS:
         if name not in debits.columns and name not in ("kind", "balance"):
@@ -265,7 +268,7 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
             "account_id", "seq", "result", F.lit(None).cast("decimal(38,2)").alias("balance_after"),
             F.lit(None).cast("decimal(38,8)").alias("day_total")))
     decisions = materialize(decisions)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         # a filter of materialized decisions: cheap to recompute where it is used
         now = decisions.where(F.col("result") == rules.success).select("seq")
         # requests whose acceptance differs from the guess, both ways (joins by column name)
@@ -280,8 +283,6 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, max_
                          debits.join(targets, "account_id", "left_semi"),
                          credit_of(guess).join(targets, "account_id", "left_semi"), rules)
         decisions = materialize(decisions.join(targets, "account_id", "left_anti").unionByName(part))
-    else:
-        raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
     if fixed is None:
         return decisions
     # closing balances of the safe accounts: opening - accepted debits + final credits

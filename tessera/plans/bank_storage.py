@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import email_key
 from tessera.operators.changes import insert_if_absent
 from tessera.session import run_dir
 from tessera.sources import store
@@ -50,14 +51,14 @@ def write_ledger_clustered(spark: SparkSession, folder: str, target: str | None
     an account pair skip every other file and row group.
     """
     t = as_tables(spark, folder)
-    l = t.ledger_rows("from_account_id", "to_account_id", "amount_kzt", "type", "created_at")
+    l = t.ledger
     l = l.withColumn("day", F.to_date("created_at"))
     target = target or run_dir(spark, "write_ledger_clustered") + "/ledger"
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     laid = (l.repartitionByRange(n * files_per_day, "day", "from_account_id", "to_account_id")
             .sortWithinPartitions("day", "from_account_id", "to_account_id"))
     laid.write.partitionBy("day").parquet(target)
-    return spark.read.parquet(target).select("transaction_id", "from_account_id", "to_account_id", "amount_kzt",
+    return spark.read.schema(LEDGER_COLUMNS + ", day date").parquet(target).select("transaction_id", "from_account_id", "to_account_id", "amount_kzt",
                                              "type", "created_at", "day")
 
 
@@ -72,14 +73,14 @@ def write_lookup_keys(spark: SparkSession, folder: str, target: str | None = Non
     """Accounts with their owner's email key and an active flag, stored
     partitioned by active and opening year for pruned lookups."""
     t = as_tables(spark, folder)
-    h = t.account_holders.select(F.col("customer_id").alias("_c"), F.lower(F.trim("email")).alias("email_key"))
+    h = t.account_holders.select(F.col("customer_id").alias("_c"), email_key().alias("email_key"))
     a = t.accounts
     keyed = a.join(h, a["customer_id"] == h["_c"], "left").select(
         "account_id", "customer_id", "account_number", "email_key",
         F.coalesce(F.col("is_active"), F.lit(False)).alias("active"), F.year("opened_at").alias("open_year"))
     target = target or run_dir(spark, "write_lookup_keys") + "/account_keys"
     keyed.write.partitionBy("active", "open_year").parquet(target)
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keyed.schema)).parquet(target)
     return stored.select("account_id", "customer_id", "account_number", "email_key",
                          F.col("active").cast("boolean").alias("active"), F.col("open_year").cast("int"))
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.money import round_half_up
+from tessera.functions.money import round_half_up, rounded_quotient
 from tessera.operators.changes import add_column, change_type, insert_rows, split_where, update_where
 from tessera.operators.relational import patch_by_key, when_true
 from tessera.plans.sqltext import duck_round_div
@@ -100,7 +100,7 @@ def budget_from_salaries(spark: SparkSession, folder: str) -> DataFrame:
     d = t.departments
     j = d.join(s, d["dept_id"] == s["_k"], "left")
     scaled = F.col("_s") * F.lit("1.2").cast("decimal(2,1)")
-    new = F.when(F.col("_c") > 0, round_half_up(scaled.cast("decimal(38,8)") / F.col("_c").cast("decimal(20,0)"), 2))
+    new = F.when(F.col("_c") > 0, rounded_quotient(scaled, F.col("_c"), 2))
     return j.select("dept_id", F.col("budget").alias("old_budget"), new.cast("decimal(12,2)").alias("new_budget"))
 
 

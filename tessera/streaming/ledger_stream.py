@@ -79,7 +79,7 @@ INGEST_COLUMNS = ["transaction_id", "from_account_id", "to_account_id", "amount_
 def ingest_handler(target: str):
     """foreachBatch function appending each transaction id once to ``target``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(unseen(batch, target, INGEST_COLUMNS), target)
+        store.append(unseen(batch, target, batch.columns), target)
     return handle
 
 
@@ -93,7 +93,7 @@ def ledger_ingest_stream(spark: SparkSession, folder: str, out_dir: str | None =
     """Read the ledger feed as a stream and append each transaction once."""
     out_dir = out_dir or run_dir(spark, "ledger_ingest_stream")
     start_ingest(spark, table_path(folder, "bank_transactions"), out_dir + "/ledger", out_dir + "/checkpoint")
-    return spark.read.parquet(out_dir + "/ledger").select(*INGEST_COLUMNS)
+    return store.read_latest_or_folder(spark, out_dir + "/ledger", SCHEMAS["bank_transactions"]).select(*INGEST_COLUMNS)
 
 
 # --- suspicious activity ------------------------------------------------------------
@@ -275,18 +275,6 @@ SELECT DISTINCT transaction_id, from_account_id, to_account_id, amount_kzt, type
 FROM bank_transactions
 """
 
-SUSPICIOUS_ACTIVITY_STREAM_SQL = """
-WITH l AS (SELECT DISTINCT transaction_id, from_account_id, created_at, amount_kzt FROM bank_transactions),
-f AS (
-  SELECT l.transaction_id, coalesce(amount_kzt > 5000000, false) AS big,
-         coalesce((SELECT count(*) FROM l o WHERE o.from_account_id = l.from_account_id
-                     AND o.created_at BETWEEN l.created_at - INTERVAL 1 HOUR AND l.created_at) > 10, false) AS burst,
-         coalesce(EXISTS (SELECT 1 FROM l o WHERE o.from_account_id = l.from_account_id
-                     AND o.transaction_id <> l.transaction_id
-                     AND o.created_at > l.created_at - INTERVAL 1 MINUTE AND o.created_at <= l.created_at), false) AS quick
-  FROM l)
-SELECT * FROM f WHERE big OR burst OR quick
-"""
 
 DAILY_VOLUME_STREAM_SQL = """
 WITH l AS (SELECT DISTINCT * FROM bank_transactions)

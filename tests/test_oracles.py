@@ -85,12 +85,14 @@ def test_rank_within_groups_equals_window(spark):
 def test_results_do_not_depend_on_session_time_zone(spark, odd):
     """Timestamps have no zone: a session zone with daylight-saving changes
     (the data spans the March change) gives the same flags and day totals."""
+    from conftest import rows_of
     from tessera.plans import bank_ledger, bank_reports
 
+    jobs = (bank_reports.suspicious_activity, bank_ledger.daily_limit_check)
     before = spark.conf.get("spark.sql.session.timeZone")
+    want = [rows_of(job(spark, odd)) for job in jobs]
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        assert_same(bank_reports.suspicious_activity(spark, odd), odd, bank_reports.SUSPICIOUS_ACTIVITY_SQL)
-        assert_same(bank_ledger.daily_limit_check(spark, odd), odd, bank_ledger.DAILY_LIMIT_CHECK_SQL)
+        assert [rows_of(job(spark, odd)) for job in jobs] == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
