@@ -83,19 +83,23 @@ def _votes() -> Column:
         F.when(sentences, 1).when(per_word("n_stops") < 0.005, -1).otherwise(0))
 
 
+# Imagined documents that steady each rule: how many good (True) and bad (False) ones get
+# each vote.  A rule that looks for a fault mostly abstains on good documents.
+_FAULT_RULE = {(True, 1): 0.1, (True, -1): 0.1, (True, 0): 9.8, (False, 1): 0.1, (False, -1): 4.0, (False, 0): 5.9}
+_SENTENCE_RULE = {(True, 1): 8.0, (True, -1): 0.1, (True, 0): 1.9, (False, 1): 1.0, (False, -1): 3.0, (False, 0): 6.0}
+_RULES = [_FAULT_RULE] * 6 + [_SENTENCE_RULE]
+
+
 def estimate_accuracies(patterns: list[tuple[list[int], int]], max_rounds: int = 500) -> tuple[float, list[dict]]:
     """Expectation-maximisation over counted vote patterns.
 
     Returns the share of good documents and, per rule, the probability of each
-    vote on good and on bad documents: ``{(is_good, vote): p}``.  A few imagined
-    votes, mostly right, steady each rule.
+    vote on good and on bad documents: ``{(is_good, vote): p}``.
     """
-    rules = len(patterns[0][0]) if patterns else 0
-    prior = {(True, 1): 7.0, (True, -1): 0.1, (True, 0): 2.9, (False, 1): 1.0, (False, -1): 4.0, (False, 0): 5.0}
-    share, accuracy = 0.8, [{k: v / 10 for k, v in prior.items()}] * rules
+    share, accuracy = 0.8, [{k: v / 10 for k, v in rule.items()} for rule in _RULES]
     for _ in range(max_rounds):
         docs = {True: 10.0, False: 10.0}
-        seen = [dict(prior) for _ in range(rules)]
+        seen = [dict(rule) for rule in _RULES]
         for votes, n in patterns:
             p = 1 / (1 + math.exp(-_log_odds(votes, share, accuracy)))
             for is_good, part in ((True, n * p), (False, n * (1 - p))):
