@@ -76,6 +76,13 @@ def _compatible(n: Column, at: Column, m: Column, there: Column) -> Column:
             & ((100 + SIMILAR_PCT) * F.least(n - at, m - there) >= SIMILAR_PCT * (n + m)))
 
 
+def _enough(shared: Column, n: Column, m: Column) -> Column:
+    """Whether lines with ``shared`` common tokens in their prefixes can be similar:
+    behind its prefix a line has too few tokens left to make up for a small part."""
+    behind = F.ceil(F.greatest(n, m) * SIMILAR_PCT / 100) - 1
+    return (100 + SIMILAR_PCT) * (shared + behind) >= SIMILAR_PCT * (n + m)
+
+
 def _matched(pairs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
     """The places ``late`` of pairs whose token sets are similar."""
     pairs = materialize(pairs)
@@ -103,17 +110,22 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     likely = []
     for shift in (0.0, 0.5):
         near = Window.partitionBy("token", F.floor(band + shift))
-        met = shared.withColumn("least", F.min(F.struct("place", "n", "at")).over(near)).where(
-            (F.col("least.place") < F.col("place")) & _compatible(F.col("n"), F.col("at"), F.col("least.n"), F.col("least.at")))
-        counted = met.groupBy(F.col("least.place").alias("early"), F.col("place").alias("late")).count()
-        likely.append(counted.groupBy("late").agg(F.max_by("early", "count").alias("early")).select("early", "late"))
+        met = shared.withColumn("least", F.min(F.struct("place", "n", "at")).over(near)).where(F.col("least.place") < F.col("place"))
+        counted = (met.groupBy(F.col("least.place").alias("early"), F.col("place").alias("late"), "n", F.col("least.n").alias("m"))
+                   .agg(F.count("*").alias("shared"), F.max(_compatible(
+                       F.col("n"), F.col("at"), F.col("least.n"), F.col("least.at"))).alias("fits"))
+                   .where(F.col("fits") & _enough(F.col("shared"), F.col("n"), F.col("m"))))
+        likely.append(counted.groupBy("late").agg(F.max_by("early", "shared").alias("early")).select("early", "late"))
     first = materialize(_matched(likely[0].union(likely[1]).distinct(), lines, rarity))
 
     open_ = shared.join(first.select(F.struct(*_PLACE).alias("place")), "place", "left_anti")
     x, y = shared.alias("x"), open_.alias("y")
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.place") < F.col("y.place"))
-                   & _compatible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
-    pairs = pairs.select(F.col("x.place").alias("early"), F.col("y.place").alias("late")).distinct()
+                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n")))
+    pairs = (pairs.groupBy(F.col("x.place").alias("early"), F.col("y.place").alias("late"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
+             .agg(F.count("*").alias("shared"), F.max(_compatible(
+                 F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))).alias("fits"))
+             .where(F.col("fits") & _enough(F.col("shared"), F.col("n"), F.col("m"))).select("early", "late"))
     return first.union(_matched(pairs, lines, rarity))
 
 
