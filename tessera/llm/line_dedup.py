@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import SHINGLE_WORDS, constants, documents, stored_small, word_hashes
+from tessera.llm.words import SHINGLE_WORDS, SPACES, constants, documents, stored_small, word_hashes, words
 from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
@@ -37,7 +37,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line with a word, and its place."""
     rows = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("doc"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.where(F.col("line").rlike(_WORD))
+    return rows.where(F.ltrim("line", F.lit(SPACES)) != "")
 
 
 def _line_key() -> list[Column]:
@@ -47,7 +47,7 @@ def _line_key() -> list[Column]:
 
 def _rarity(lines: DataFrame) -> Column:
     """The rank of each bucket of words by how often its words occur."""
-    counts = (lines.select(F.explode_outer(F.split("line", r"[\x20\x09-\x0D]+")).alias("w"))
+    counts = (lines.select(F.explode_outer(words(F.col("line"))).alias("w"))
               .groupBy(F.xxhash64("w").bitwiseAND(F.lit(_BUCKETS - 1)).alias("bucket")).count().collect())
     ranks = [0] * _BUCKETS
     for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["bucket"]))):
@@ -101,8 +101,11 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     n = F.size("w")
     prefix = F.slice("w", F.lit(1), n - F.ceil(n * SIMILAR_PCT / 100).cast("int") + 1)
     by_token = Window.partitionBy("token").orderBy(*_PLACE)
+    # cut the sets down before exploding, or every token would carry the whole set; the outer
+    # form keeps Spark from filtering by the set first, which would build it twice
     shared = materialize(
-        sets.select(*_PLACE, n.alias("n"), F.posexplode_outer(prefix).alias("at", "token"))
+        sets.select(*_PLACE, n.alias("n"), prefix.alias("prefix"))
+        .select(*_PLACE, "n", F.posexplode_outer("prefix").alias("at", "token"))
         .withColumn("before", F.lag("n").over(by_token)).withColumn("after", F.lead("n").over(by_token))
         .where("before is not null or after is not null").select("token", "n", "at", F.struct(*_PLACE).alias("place")))
 

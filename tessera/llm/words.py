@@ -23,8 +23,13 @@ def documents(spark: SparkSession, folder: str, name: str = "documents") -> Data
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; none for a null or blank text."""
+    # words with one space between them, as in most lines, need no pattern
+    plain = (text != "") & ~text.startswith(" ") & ~text.endswith(" ")
+    for other in ["  ", *SPACES[1:]]:
+        plain &= ~text.contains(other)
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    return (F.when(plain, F.split(text, " ")).when(trimmed == "", F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+")))
 
 
 def word_hashes(text: Column) -> Column:
