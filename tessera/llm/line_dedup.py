@@ -11,8 +11,9 @@ A token counts as rare if it starts with a rare word, by a hashed count table of
 size that is built from all lines.
 
 A line needs only one earlier match to go.  So each line is first compared with its most
-likely earlier partner, and only lines that this leaves are compared with all others that
-share a prefix token; big families of near copies thus never meet pair by pair.
+likely earlier partner, and only lines that this leaves are looked up among all others that
+share a prefix token.  There, parity bits of the whole sets tell most lines apart that are
+alike but not similar enough, so a big family of them gives hardly any pairs to verify.
 
 Defined results: lines without a word stay; a null text stays null; rows without an id
 stay as they are and are not compared; rows that share an id count as one document; an
@@ -29,6 +30,7 @@ from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
 _BUCKETS = 4096
+_PARITIES = 4  # 64-bit columns
 _WORD = r"[^\x20\x09-\x0D]"
 _PLACE = ["doc", "line_no"]
 
@@ -94,6 +96,16 @@ def _matched(pairs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
     return both.where(100 * F.col("shared") >= SIMILAR_PCT * (F.col("n") + F.col("m") - F.col("shared"))).select("late.*").distinct()
 
 
+def _parities(tokens: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
+    """``p0``, ``p1``, ...: a bit for each class of tokens, set if the line has an
+    odd number of them, for every ``place`` of ``tokens``.  Two lines differ in at
+    least as many tokens as bits."""
+    wanted = stored_small(tokens.select("place.*").distinct())
+    bits = [F.expr(f"aggregate(w, 0L, (p, t) -> p ^ if((t >> 6) % {_PARITIES} = {k}, shiftleft(1L, cast(t & 63 as int)), 0L))")
+            .alias(f"p{k}") for k in range(_PARITIES)]
+    return materialize(_with_tokens(lines.join(wanted, _PLACE), rarity).select(F.struct(*_PLACE).alias("place"), *bits))
+
+
 def _near_copies(lines: DataFrame) -> DataFrame:
     """Places of the distinct ``lines`` that are similar to an earlier one."""
     rarity = _rarity(lines)
@@ -121,10 +133,13 @@ def _near_copies(lines: DataFrame) -> DataFrame:
         likely.append(counted.groupBy("late").agg(F.max_by("early", "shared").alias("early")).select("early", "late"))
     first = materialize(_matched(likely[0].union(likely[1]).distinct(), lines, rarity))
 
-    open_ = shared.join(first.select(F.struct(*_PLACE).alias("place")), "place", "left_anti")
-    x, y = shared.alias("x"), open_.alias("y")
+    marked = shared.join(_parities(shared, lines, rarity), "place")
+    open_ = marked.join(first.select(F.struct(*_PLACE).alias("place")), "place", "left_anti")
+    x, y = marked.alias("x"), open_.alias("y")
+    apart = sum(F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(_PARITIES))
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.place") < F.col("y.place"))
-                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n")))
+                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n"))
+                   & ((100 + SIMILAR_PCT) * apart <= (100 - SIMILAR_PCT) * (F.col("x.n") + F.col("y.n"))))
     pairs = (pairs.groupBy(F.col("x.place").alias("early"), F.col("y.place").alias("late"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
              .agg(F.count("*").alias("shared"), F.max(_compatible(
                  F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))).alias("fits"))
