@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import micros_after
+from tessera.functions.dates import micros_after, ntz
 from tessera.operators.sizing import BROADCAST_MAX_ROWS, materialize
 
 
@@ -29,14 +29,19 @@ def _days(start: Column, last: Column) -> Column:
     return F.explode(F.sequence(F.to_date(start), F.to_date(last), F.expr("INTERVAL 1 DAY")))
 
 
-def rate_timeline(rates: DataFrame, base: str = "KZT") -> DataFrame:
-    """Disjoint segments (currency, seg_start, seg_end, rate, rate_id)."""
+def _to_base(rates: DataFrame, base: str) -> DataFrame:
+    return rates.where((F.col("to_currency") == base) & (F.col("from_currency") != base)
+                       & (F.col("valid_from") <= F.col("valid_to")))
+
+
+def rate_timeline(rates: DataFrame, first: dt.datetime, last: dt.datetime, base: str = "KZT") -> DataFrame:
+    """Disjoint segments (currency, seg_start, seg_end, rate, rate_id) of the
+    time from ``first`` to ``last``, however long the rates are valid."""
     r = (
-        rates.where((F.col("to_currency") == base) & (F.col("from_currency") != base)
-                    & F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull()
-                    & (F.col("valid_from") <= F.col("valid_to")))
-        .select(F.col("from_currency").alias("currency"), F.col("valid_from").alias("f"),
-                micros_after(F.col("valid_to")).alias("e"), "valid_to", "rate", "rate_id")
+        _to_base(rates, base).where((F.col("valid_from") <= ntz(last)) & (F.col("valid_to") >= ntz(first)))
+        .select(F.col("from_currency").alias("currency"), F.col("valid_from").alias("since"), "rate", "rate_id",
+                F.greatest("valid_from", ntz(first)).alias("f"), F.least("valid_to", ntz(last)).alias("valid_to"))
+        .withColumn("e", micros_after(F.col("valid_to")))
     )
     points = r.select("currency", F.col("f").alias("p")).union(r.select("currency", F.col("e").alias("p"))).distinct()
     w = Window.partitionBy("currency").orderBy("p")
@@ -47,37 +52,39 @@ def rate_timeline(rates: DataFrame, base: str = "KZT") -> DataFrame:
     covered = seg_days.join(rate_days, ["currency", "day"]).where(
         (F.col("f") <= F.col("seg_start")) & (F.col("e") >= F.col("seg_end")))
     return covered.groupBy("currency", "seg_start", "seg_end").agg(
-        F.max_by(F.struct("rate", "rate_id"), F.struct("f", "rate_id")).alias("w")
+        F.max_by(F.struct("rate", "rate_id"), F.struct("since", "rate_id")).alias("w")
     ).select("currency", "seg_start", "seg_end", F.col("w.rate").alias("rate"), F.col("w.rate_id").alias("rate_id"))
 
 
 class RateBook:
-    """Rates to one base currency, ready for as-of lookups.
+    """Rates to one base currency, for as-of lookups.
 
-    The timeline is computed once into the shared checkpoint folder and its
-    size measured in the same pass (segments and segment-days); lookups
-    broadcast it only when that measured size is below the limit, otherwise
-    they join by shuffle on (currency, day).
+    A lookup builds the timeline of the days that its facts cover, computes it
+    once into the shared checkpoint folder and counts its rows; it is broadcast
+    only below a limit and otherwise joined by shuffle on (currency, day).
     """
 
     def __init__(self, rates: DataFrame, base: str = "KZT", max_rows: int = BROADCAST_MAX_ROWS):
-        self.base = base
-        self.timeline = materialize(rate_timeline(rates, base))
-        sizes = self.timeline.agg(
-            F.count(F.lit(1)).alias("segments"),
-            F.sum(F.datediff(F.to_date(micros_after(F.col("seg_end"), -1)), F.to_date("seg_start")) + 1).alias("days"),
-        ).first()
-        self.segments = sizes["segments"]
-        self.segment_days = sizes["days"] or 0
-        by_day = self.timeline.select(
-            "currency", "seg_start", "seg_end", "rate",
-            _days(F.col("seg_start"), micros_after(F.col("seg_end"), -1)).alias("day"))
-        self.by_day = F.broadcast(by_day) if self.segment_days <= max_rows else by_day
-        self.small = self.segments <= max_rows
+        self.rates, self.base, self.max_rows = rates, base, max_rows
 
-    def lookup(self, facts: DataFrame, currency: str, at: str, out: str = "rate") -> DataFrame:
-        """``facts`` with column ``out``: the rate of ``currency`` at time ``at``."""
-        t = self.by_day.select(
+    def _sized(self, rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        return F.broadcast(stored) if stored.count() <= self.max_rows else stored
+
+    def _by_day(self, times: DataFrame, at: str) -> DataFrame:
+        first, last = times.agg(F.min(at), F.max(at)).first()
+        rates = self.rates if first else self.rates.limit(0)
+        start = first or dt.datetime(1970, 1, 1)
+        return self._sized(rate_timeline(rates, start, last or start, self.base).select(
+            "currency", "seg_start", "seg_end", "rate",
+            _days(F.col("seg_start"), micros_after(F.col("seg_end"), -1)).alias("day")))
+
+    def lookup(self, facts: DataFrame, currency: str, at: str, out: str = "rate",
+               times: DataFrame | None = None) -> DataFrame:
+        """``facts`` with column ``out``: the rate of ``currency`` at time ``at``.
+        ``times`` is a table that has all values of ``at`` and is cheaper to read
+        than ``facts``, if there is one."""
+        t = self._by_day(facts if times is None else times, at).select(
             F.col("currency").alias("_cur"), F.col("day").alias("_day"), F.col("seg_start").alias("_s"),
             F.col("seg_end").alias("_e"), F.col("rate").alias("_rate"))
         joined = facts.join(
@@ -90,14 +97,11 @@ class RateBook:
         return joined.withColumn(out, rate.cast("decimal(18,6)")).drop("_cur", "_day", "_s", "_e", "_rate")
 
     def at(self, when: dt.datetime | str) -> DataFrame:
-        """One row per currency with its rate at a fixed time (base included).
-
-        At most one segment per currency holds a given time, so the result is
-        no larger than the measured timeline.
-        """
-        ts = F.lit(when.isoformat(sep=" ") if isinstance(when, dt.datetime) else when).cast("timestamp_ntz")
-        current = self.timeline.where((F.col("seg_start") <= ts) & (ts < F.col("seg_end"))).select("currency", "rate")
-        base = self.timeline.sparkSession.createDataFrame([(self.base,)], "currency string").select(
+        """One row per currency with its rate at a fixed time (base included)."""
+        ts = ntz(when)
+        current = (_to_base(self.rates, self.base).where((F.col("valid_from") <= ts) & (ts <= F.col("valid_to")))
+                   .groupBy(F.col("from_currency").alias("currency"))
+                   .agg(F.max_by("rate", F.struct("valid_from", "rate_id")).alias("rate")))
+        base = self.rates.sparkSession.createDataFrame([(self.base,)], "currency string").select(
             "currency", F.lit(1).cast("decimal(18,6)").alias("rate"))
-        both = current.unionByName(base)
-        return F.broadcast(both) if self.small else both
+        return self._sized(current.unionByName(base))

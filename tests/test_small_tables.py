@@ -10,7 +10,8 @@ import pytest
 from tessera.functions.json import json_decimal, json_plain
 from tessera.functions.money import mean_rounded
 from tessera.functions.text import email_key
-from tessera.plans import bank_reports, staff_queries, staff_reports
+from tessera.operators.asof import RateBook
+from tessera.plans import bank_ledger, bank_reports, staff_queries, staff_reports
 from tessera.sources.tables import SCHEMAS, Tables
 
 
@@ -96,3 +97,20 @@ def test_json_numbers_keep_their_digits(spark):
 def test_email_key_ignores_the_place_of_a_letter(spark):
     df = spark.createDataFrame([(" ΝΙΚΟΣ@x.kz",), ("νικοσ@X.kz ",), (None,)], "email string")
     assert [r[0] for r in df.select(email_key()).collect()] == ["νικοσ@x.kz", "νικοσ@x.kz", None]
+
+
+def test_rates_valid_for_ever(spark):
+    day = lambda d: dt.datetime(2026, 1, d)
+    rate = lambda i, currency, value, since, till: {"rate_id": i, "from_currency": currency, "to_currency": "KZT",
+                                                    "rate": D(value), "valid_from": since, "valid_to": till}
+    end = dt.datetime(9999, 12, 31)
+    request = lambda i, currency, at: {"seq": i, "currency": currency, "amount": D(2), "requested_at": at}
+    t = tables(spark, exchange_rates=[rate(1, "USD", 500, dt.datetime(1, 1, 1), end), rate(2, "USD", 510, day(5), end),
+                                      rate(3, "USD", 520, day(6), day(7)), rate(4, "EUR", 600, day(5), end)],
+               transfer_requests=[request(1, "USD", day(4)), request(2, "USD", day(5)), request(3, "USD", day(7)),
+                                  request(4, "USD", day(8)), request(5, "EUR", day(4)), request(6, "KZT", day(4)), request(7, "USD", None)])
+    got = {r["seq"]: r["exchange_rate"] for r in bank_ledger.convert_to_base(spark, t).collect()}
+    assert got == {1: 500, 2: 510, 3: 520, 4: 510, 5: None, 6: 1, 7: None}
+    assert {r["currency"]: r["rate"] for r in RateBook(t.exchange_rates).at(day(7)).collect()} == {"USD": 520, "EUR": 600, "KZT": 1}
+    empty = tables(spark)
+    assert bank_ledger.convert_to_base(spark, empty).count() == 0
