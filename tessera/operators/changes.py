@@ -62,6 +62,17 @@ def insert_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, object
     return table.unionByName(rows.select(*cols))
 
 
+def insert_through_view(table: DataFrame, rows: DataFrame, visible: Column,
+                        defaults: Mapping[str, object] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``INSERT`` through a view ``WHERE visible`` with its check option.
+
+    Returns the rows that enter the table and the rejected ones, which the view
+    would not show; both have the table's columns, with defaults filled in.
+    """
+    rejected, entered = split_where(insert_rows(table.limit(0), rows, defaults), visible)
+    return entered, rejected
+
+
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``rows`` whose key is not yet in ``target`` (first per key).
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import fails
+from tessera.operators.sizing import materialize
 
 
 def failed_rules(rules: Sequence[tuple[str, Column]]) -> Column:
@@ -104,8 +105,8 @@ def dependency_violations(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str])
     lhs_value joins the lhs values as text with '|', NULL as empty text.
     """
     label = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in lhs])
-    groups = df.groupBy(*lhs).agg(F.count(F.lit(1)).alias("_rows"),
-                                  F.count_distinct(F.struct(*rhs)).alias("rhs_count"))
+    groups = materialize(df.groupBy(*lhs).agg(F.count(F.lit(1)).alias("_rows"),
+                                              F.count_distinct(F.struct(*rhs)).alias("rhs_count")))
     biggest = groups.agg(F.max("_rows")).first()[0]
     lhs_is_key = biggest is None or biggest <= 1
     return groups.where(F.col("rhs_count") > 1).select(
@@ -132,8 +133,8 @@ def lossless_report(wide: DataFrame, parts: Sequence[Sequence[str]]) -> DataFram
     Both sides are distinct row sets; one full outer join on every column
     (NULL equal to NULL) counts the rows present on one side only.
     """
-    cols = wide.columns
-    base = wide.distinct().withColumn("_in_wide", F.lit(True))
+    wide, cols = materialize(wide.distinct()), wide.columns
+    base = wide.withColumn("_in_wide", F.lit(True))
     rejoined = natural_join_null_equal([wide.select(*p).distinct() for p in parts]).select(*cols)
     rejoined = rejoined.select(*[F.col(c).alias(f"_j_{c}") for c in cols], F.lit(True).alias("_in_join"))
     cond = None

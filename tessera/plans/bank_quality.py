@@ -11,7 +11,7 @@ from tessera.operators.quality import duplicated, failed_rules, orphans, profile
 from tessera.operators.relational import fails, when_true
 from tessera.session import run_dir
 from tessera.sources import store
-from tessera.sources.tables import as_tables
+from tessera.sources.tables import SCHEMAS, as_tables
 
 # Currency codes the bank keeps accounts and requests in.
 KNOWN_CURRENCIES = ("KZT", "USD", "EUR", "RUB")
@@ -48,19 +48,16 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     t = as_tables(spark, folder)
     holders = t.account_holders
     accounts = t.accounts
-    ledger = t.ledger_rows("from_account_id", "to_account_id")
-    refs = [
-        ("accounts", "customer_id", accounts, "account_id", holders, "customer_id"),
-        ("bank_transactions", "from_account_id", ledger, "transaction_id", accounts, "account_id"),
-        ("bank_transactions", "to_account_id", ledger, "transaction_id", accounts, "account_id"),
-    ]
-    out = None
-    for child_table, col, child, key, parent, parent_key in refs:
-        bad = orphans(child, col, parent, parent_key).select(
-            F.lit(child_table).alias("child_table"), F.lit(col).alias("child_column"),
-            F.col(key).alias("child_key"), F.col(col).alias("missing_value"))
-        out = bad if out is None else out.unionByName(bad)
-    return out
+    owners = orphans(accounts, "customer_id", holders, "customer_id").select(
+        F.lit("accounts").alias("child_table"), F.lit("customer_id").alias("child_column"),
+        F.col("account_id").alias("child_key"), F.col("customer_id").alias("missing_value"))
+    # one pass over the ledger for both references; copies of a transaction are
+    # dropped last, among the few rows without an account
+    sides = F.array(*[F.struct(F.lit(c).alias("child_column"), F.col(c).alias("missing_value"))
+                      for c in ("from_account_id", "to_account_id")])
+    ends = t.bank_transactions.select(F.col("transaction_id").alias("child_key"), F.explode(sides).alias("side"))
+    ends = ends.select(F.lit("bank_transactions").alias("child_table"), "side.child_column", "child_key", "side.missing_value")
+    return owners.unionByName(orphans(ends, "missing_value", accounts, "account_id").distinct())
 
 
 CHECK_FOREIGN_KEYS_SQL = """
@@ -77,27 +74,38 @@ WHERE to_account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a
 """
 
 
-def holder_checks(holders: DataFrame) -> DataFrame:
-    """Holders with ``valid`` and ``reasons`` (failed rule names, in order)."""
+def holder_checks(holders: DataFrame, stored: DataFrame) -> DataFrame:
+    """Holders with ``valid`` and ``reasons`` (failed rule names, in order).
+
+    A number or id that a ``stored`` holder has may only come again with that
+    same holder, as it does when a batch is loaded once more.
+    """
     h = duplicated(holders, ["iin"], "_dup_iin")
+    owners = stored.where("iin is not null").groupBy(F.col("iin").alias("_iin")).agg(F.collect_set("customer_id").alias("_owners"))
+    numbers = stored.groupBy(F.col("customer_id").alias("_id")).agg(
+        F.collect_set(F.coalesce("iin", F.lit(""))).alias("_numbers"))
+    h = h.join(owners, F.col("iin") == F.col("_iin"), "left").join(numbers, F.col("customer_id") == F.col("_id"), "left")
     rules = [
         ("iin_fits", F.col("iin").isNotNull() & (F.length("iin") != 12)),
-        ("iin_unique", F.col("_dup_iin")),
+        ("iin_unique", F.col("_dup_iin") | (F.col("_iin").isNotNull() & ~when_true(F.array_contains("_owners", F.col("customer_id"))))),
         ("status_known", fails(F.col("status").isin(*HOLDER_STATUSES))),
+        ("customer_id_free", ~F.array_contains("_numbers", F.coalesce("iin", F.lit("")))),
     ]
     reasons = failed_rules(rules)
     return h.select(*holders.columns, reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
 
 
 def validated_holder_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Check a batch of holders; valid rows go to the holder table and the
-    rest, with reasons, to a quarantine table."""
-    checked = holder_checks(as_tables(spark, folder).account_holders)
+    """Check a batch of holders, also against those loaded before; valid rows
+    go to the holder table and the rest, with reasons, to a quarantine table."""
     out_dir = out_dir or run_dir(spark, "validated_holder_load")
+    stored = store.read_latest_or_folder(spark, out_dir + "/account_holders", SCHEMAS["account_holders"])
+    checked = holder_checks(as_tables(spark, folder).account_holders, stored)
     path = store.write_version(checked, out_dir + "/staging")
     staged = spark.read.parquet(path)
-    store.append(staged.where("valid").drop("valid", "reasons"), out_dir + "/account_holders")
-    store.append(staged.where(~F.col("valid")).drop("valid"), out_dir + "/account_holders_quarantine")
+    store.append_new(staged.where("valid").drop("valid", "reasons"), out_dir + "/account_holders", ["customer_id"])
+    rejected = staged.where(~F.col("valid")).drop("valid")
+    store.append_new(rejected, out_dir + "/account_holders_quarantine", rejected.columns)
     return staged.select("customer_id", "valid", "reasons")
 
 
@@ -149,9 +157,11 @@ def validated_request_load(spark: SparkSession, folder: str, mode: str = "quaran
     staged = spark.read.parquet(store.write_version(checked, out_dir + "/staging"))
     any_invalid = staged.where(~F.col("valid")).limit(1).count() > 0
     if mode == "quarantine" or not any_invalid:
-        store.append(staged.where("valid").drop("valid", "reasons"), out_dir + "/transfer_requests")
+        loaded = staged.where("valid").drop("valid", "reasons")
+        store.append_new(loaded, out_dir + "/transfer_requests", loaded.columns)
         if mode == "quarantine":
-            store.append(staged.where(~F.col("valid")).drop("valid"), out_dir + "/transfer_requests_quarantine")
+            rejected = staged.where(~F.col("valid")).drop("valid")
+            store.append_new(rejected, out_dir + "/transfer_requests_quarantine", rejected.columns)
     return staged.select("seq", "valid", "reasons")
 
 

@@ -95,22 +95,18 @@ FROM accounts a LEFT JOIN account_holders h ON h.customer_id = a.customer_id
 def copy_table(spark: SparkSession, source: DataFrame, path: str, name: str) -> DataFrame:
     """Write one table to ``path`` and compare the copy with the source.
 
-    ``same`` is an exact multiset comparison: no row of either side is left
-    over after subtracting the other (``exceptAll``).  Row counts and the two
-    differences are tagged and summed in one aggregation.
+    ``same`` is an exact multiset comparison: both sides are grouped together by
+    all columns, and every distinct row must occur equally often in each.
     """
     source.write.parquet(path)
     copy = spark.read.schema(source.schema).parquet(path)
 
-    def tagged(df: DataFrame, i: int) -> DataFrame:
-        return df.select(*[F.lit(1 if j == i else 0).alias(f"_t{j}") for j in range(4)])
-
-    parts = tagged(source, 0).unionByName(tagged(copy, 1)).unionByName(
-        tagged(source.exceptAll(copy), 2)).unionByName(tagged(copy.exceptAll(source), 3))
-    sums = parts.agg(*[F.coalesce(F.sum(f"_t{j}"), F.lit(0)).cast("bigint").alias(f"_s{j}") for j in range(4)])
-    return sums.select(F.lit(name).alias("table_name"), F.col("_s0").alias("source_rows"),
-                       F.col("_s1").alias("copied_rows"),
-                       ((F.col("_s0") == F.col("_s1")) & (F.col("_s2") == 0) & (F.col("_s3") == 0)).alias("same"))
+    both = source.withColumn("_copied", F.lit(0)).unionByName(copy.withColumn("_copied", F.lit(1)))
+    rows = both.groupBy(*source.columns).agg(F.sum(1 - F.col("_copied")).alias("_here"), F.sum("_copied").alias("_there"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return rows.agg(total("_here").alias("source_rows"), total("_there").alias("copied_rows"),
+                    F.coalesce(F.every(F.col("_here") == F.col("_there")), F.lit(True)).alias("same")).select(
+        F.lit(name).alias("table_name"), "source_rows", "copied_rows", "same")
 
 
 def backup_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.money import round_half_up, rounded_quotient
-from tessera.operators.changes import add_column, change_type, insert_rows, split_where, update_where
+from tessera.operators.changes import (add_column, change_type, insert_rows, insert_through_view, split_where,
+                                       update_where)
 from tessera.operators.relational import patch_by_key, when_true
 from tessera.plans.sqltext import duck_round_div
 from tessera.plans.staff_queries import employee_counts
@@ -227,7 +228,7 @@ def archive_ended_projects(spark: SparkSession, folder: str, cutoff: dt.date = d
     staged = store.write_version(tagged, out_dir + "/staging")
     snap = spark.read.parquet(staged)
     moved = snap.where("_moved").drop("_moved")
-    store.append(moved, out_dir + "/project_archive")
+    store.append_new(moved, out_dir + "/project_archive", ["project_id"])
     store.write_version(snap.where(~F.col("_moved")).drop("_moved"), out_dir + "/projects")
     return moved
 
@@ -280,6 +281,26 @@ SELECT emp_id,
 FROM e
 """
 
+
+def refill_terminated_posts(spark: SparkSession, folder: str, cap: float = 50000, factor: str = "0.90",
+                            out_dir: str | None = None) -> DataFrame:
+    """Enter a successor for each terminated employee through the view ``salary < cap``.
+
+    A successor takes the department at ``factor`` times the old salary and the
+    defaults of all other columns; the view rejects those it would not show.
+    Its id is the old one counted on from the highest id, so no numbering of all
+    rows is needed.  Writes the next employees table and returns every successor.
+    """
+    e = as_tables(spark, folder).employees
+    highest = e.agg(F.max("emp_id")).first()[0] or 0
+    posts = e.where(F.col("status") == "Terminated").select(
+        (F.col("emp_id") + highest).alias("emp_id"), "dept_id", _times("salary", factor).alias("salary"))
+    entered, rejected = insert_through_view(e, posts, F.col("salary") < F.lit(cap), EMPLOYEE_DEFAULTS)
+    store.write_version(e.unionByName(entered), (out_dir or run_dir(spark, "refill_terminated_posts")) + "/employees")
+    return entered.withColumn("outcome", F.lit("entered")).unionByName(
+        rejected.withColumn("outcome", F.lit("rejected"))).select("emp_id", "dept_id", "salary", "status", "outcome")
+
+
 # Defaults of the evolved employees table, used by later inserts.
 EVOLVED_EMPLOYEE_DEFAULTS: dict[str, object] = {"status": "Active", "is_remote": False}
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.quality import check_rules, dependency_violations, duplicate_keys, lossless_report
 from tessera.operators.relational import when_true
+from tessera.operators.sizing import materialize
 from tessera.session import run_dir
 from tessera.sources import store
 from tessera.sources.tables import Tables, as_tables
@@ -186,7 +187,7 @@ def normalize_wide(spark: SparkSession, folder: str, parts: Sequence[Sequence[st
     """
     parts = parts or [list(p) for p in [("emp_id", "first_name", "dept_id"), ("dept_id", "dept_name", "location"),
                                         ("project_id", "project_name"), ("emp_id", "project_id", "hours_worked")]]
-    wide = wide_staff(as_tables(spark, folder))
+    wide = materialize(wide_staff(as_tables(spark, folder)))
     out_dir = out_dir or run_dir(spark, "normalize_wide")
     summaries = None
     for i, (cols, table) in enumerate(zip(parts, normalize(wide, parts))):

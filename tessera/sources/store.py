@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -88,3 +90,13 @@ def read_latest_or_folder(spark: SparkSession, root: str, schema: str) -> DataFr
 def append(df: DataFrame, root: str) -> None:
     """Append the rows of ``df`` to the table folder ``root`` (one commit)."""
     df.write.mode("append").parquet(root)
+
+
+def append_new(df: DataFrame, root: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose key (NULL equal to NULL) is not in the
+    table folder ``root`` yet, so that a rerun stores nothing twice."""
+    if exists(df.sparkSession, root):
+        held = df.sparkSession.read.schema(df.schema).parquet(root).select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys])
+        df = df.join(held, same, "left_anti")
+    append(df, root)

@@ -36,11 +36,13 @@ def _as_stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+# Files in a micro-batch unless a caller says otherwise, so a long backlog is not one batch.
+FILES_PER_BATCH = 1000
+
+
 def feed_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The ledger feed at ``path`` (folder of Parquet files, or one file)."""
-    reader = spark.readStream.schema(LEDGER)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", max_files or FILES_PER_BATCH)
     return reader.parquet(_as_stream_path(spark, path))
 
 
@@ -153,8 +155,8 @@ def alert_handler(seen: str, alerts: str, span: dt.timedelta = dt.timedelta(hour
             raised = raised.join(done.select("transaction_id"), "transaction_id", "left_anti")
         store.append(raised, alerts)
         by_day = new.withColumn("day", F.to_date("created_at"))
-        # one file per day and micro-batch rather than one per task and day
-        by_day.repartition("day").write.mode("append").partitionBy("day").parquet(seen)
+        # few files per day and micro-batch rather than one per task and day; a busy day is split
+        by_day.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(seen)
 
     return handle
 
@@ -250,7 +252,7 @@ def volume_handler(seen: str, totals: str):
                 F.when(F.col("_a").isNotNull(), F.col("_d")).otherwise(F.col("day")).alias("day"),
                 (F.coalesce(F.col("out_count"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("out_count"),
                 (F.coalesce(F.col("out_kzt"), F.lit(0)) + F.coalesce(F.col("_s"), F.lit(0))).cast("decimal(38,2)").alias("out_kzt"))
-            (merged.withColumn("part_day", _part_day(F.col("day"))).repartition("part_day")
+            (merged.withColumn("part_day", _part_day(F.col("day"))).hint("rebalance", "part_day")
              .write.partitionBy("part_day").parquet(version))
         store.append(new, seen)
 

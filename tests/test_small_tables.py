@@ -11,7 +11,9 @@ from tessera.functions.json import json_decimal, json_plain
 from tessera.functions.money import mean_rounded
 from tessera.functions.text import email_key
 from tessera.operators.asof import RateBook
-from tessera.plans import bank_ledger, bank_reports, staff_queries, staff_reports
+from tessera.operators.quality import dependency_violations, lossless_report
+from tessera.plans import bank_ledger, bank_quality, bank_reports, bank_storage, staff_changes, staff_queries, staff_reports
+from tessera.sources import store
 from tessera.sources.tables import SCHEMAS, Tables
 
 
@@ -114,3 +116,61 @@ def test_rates_valid_for_ever(spark):
     assert {r["currency"]: r["rate"] for r in RateBook(t.exchange_rates).at(day(7)).collect()} == {"USD": 520, "EUR": 600, "KZT": 1}
     empty = tables(spark)
     assert bank_ledger.convert_to_base(spark, empty).count() == 0
+
+
+def test_second_batch_may_not_repeat_stored_keys(spark, tmp_path):
+    def load(*rows):
+        holders = [dict(zip(("customer_id", "iin", "status"), r)) for r in rows]
+        out = bank_quality.validated_holder_load(spark, tables(spark, account_holders=holders), out_dir=str(tmp_path))
+        return {r["customer_id"]: r["reasons"] for r in out.collect()}
+
+    stored = lambda: sorted(r[0] for r in spark.read.parquet(str(tmp_path / "account_holders")).select("customer_id").collect())
+    first = [(1, "1" * 12, "active"), (2, "2" * 12, "active"), (3, None, "active")]
+    assert load(*first) == {1: [], 2: [], 3: []}
+    assert load(*first) == {1: [], 2: [], 3: []} and stored() == [1, 2, 3]
+    assert load((4, "1" * 12, "active"), (2, "5" * 12, "active"), (6, "6" * 12, "active"), (7, None, "active")) == {
+        4: ["iin_unique"], 2: ["customer_id_free"], 6: [], 7: []}
+    assert stored() == [1, 2, 3, 6, 7]
+
+
+def test_missing_references(spark):
+    move = {"transaction_id": 7, "from_account_id": 1, "to_account_id": 9}
+    t = tables(spark, account_holders=[{"customer_id": 5}],
+               accounts=[{"account_id": 1, "customer_id": 5}, {"account_id": 2, "customer_id": 6}, {"account_id": 3}],
+               bank_transactions=[move, move, {"transaction_id": 8, "from_account_id": 9, "to_account_id": 9},
+                                  {"transaction_id": 10, "to_account_id": 2}])
+    assert sorted(map(tuple, bank_quality.check_foreign_keys(spark, t).collect())) == [
+        ("accounts", "customer_id", 2, 6), ("bank_transactions", "from_account_id", 8, 9),
+        ("bank_transactions", "to_account_id", 7, 9), ("bank_transactions", "to_account_id", 8, 9)]
+
+
+def test_successors_enter_through_the_view(spark, tmp_path):
+    t = tables(spark, employees=[
+        {"emp_id": 1, "dept_id": 4, "salary": D("50000.00"), "status": "Terminated"},
+        {"emp_id": 2, "dept_id": 4, "salary": D("90000.00"), "status": "Terminated"},
+        {"emp_id": 3, "salary": None, "status": "Terminated"}, {"emp_id": 5, "salary": D("10.00"), "status": "Active"}])
+    out = staff_changes.refill_terminated_posts(spark, t, out_dir=str(tmp_path))
+    assert sorted(map(tuple, out.collect())) == [
+        (6, 4, D("45000.00"), "Active", "entered"), (7, 4, D("81000.00"), "Active", "rejected"),
+        (8, None, None, "Active", "rejected")]
+    assert store.read_latest(spark, str(tmp_path / "employees")).count() == 5
+
+
+def test_archived_projects_are_archived_once(spark, tmp_path):
+    t = tables(spark, projects=[{"project_id": 1, "end_date": dt.date(2020, 1, 1)}, {"project_id": 2}])
+    for _ in range(2):
+        assert staff_changes.archive_ended_projects(spark, t, out_dir=str(tmp_path)).count() == 1
+    assert spark.read.parquet(str(tmp_path / "project_archive")).count() == 1
+
+
+def test_copies_are_compared_as_multisets(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
+    assert tuple(bank_storage.copy_table(spark, rows, str(tmp_path / "t"), "t").first()) == ("t", 3, 3, True)
+    assert tuple(bank_storage.copy_table(spark, rows.limit(0), str(tmp_path / "e"), "e").first()) == ("e", 0, 0, True)
+
+
+def test_splitting_a_table_and_joining_it_again(spark):
+    wide = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (2, "a", "y")], "k int, v string, w string")
+    assert tuple(lossless_report(wide, [["k", "v"], ["k", "w"]]).first()) == (0, 0, True)
+    assert tuple(lossless_report(wide, [["k", "v"], ["v", "w"]]).first()) == (0, 2, False)
+    assert [tuple(r) for r in dependency_violations(wide, ["v"], ["w"]).collect()] == [("a", 2, False)]
