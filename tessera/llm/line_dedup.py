@@ -1,14 +1,12 @@
 """Removing lines that repeat earlier lines, exactly or nearly, across documents.
 
 Lines are ordered by document id and place.  A line goes when an earlier one has a set
-of tokens with a Jaccard similarity of at least 0.8, which includes exact copies.  The
-tokens of a line are its runs of five words; a shorter line is one token.
+of words with a Jaccard similarity of at least 0.8, which includes exact copies.
 
-Exact copies are collapsed first.  The tokens of each distinct line are then put in order
-of rarity, and two similar lines must share one of the rarest, the prefix; lines of too
-different length, or whose common token stands too late in one of them, are passed over.
-A token counts as rare if it starts with a rare word, by a hashed count table of fixed
-size that is built from all lines.
+Exact copies are collapsed first.  The distinct words of each line, its tokens, are then
+put in order of rarity, and two similar lines must share one of the rarest, the prefix;
+lines of too different length, or whose common token stands too late in one of them, are
+passed over.  Rarity comes from a hashed count table of fixed size, built from all lines.
 
 A line needs only one earlier match to go.  So each line is first compared with its most
 likely earlier partner, and only lines that this leaves are looked up among all others that
@@ -25,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import SHINGLE_WORDS, SPACES, constants, documents, stored_small, word_hashes, words
+from tessera.llm.words import SPACES, constants, documents, stored_small, word_hashes, words
 from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
@@ -60,16 +58,12 @@ def _rarity(lines: DataFrame) -> Column:
 def _with_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
     """The places of ``lines`` and ``w``, their distinct tokens as numbers that
     sort by rarity."""
-    hashed = lines.select(*_PLACE, word_hashes(F.col("line")).alias("h"))
-
-    def number(h: Column, i: Column) -> Column:
+    def number(h: Column) -> Column:
         rank = F.get(rarity, h.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int"))
-        token = F.xxhash64(h, *[F.get("h", i + j) for j in range(1, SHINGLE_WORDS)])
-        return F.shiftleft(rank, 51).bitwiseOR(F.shiftrightunsigned(token, 13))
+        return F.shiftleft(rank, 51).bitwiseOR(F.shiftrightunsigned(h, 13))
 
-    runs = F.transform(F.slice("h", F.lit(1), F.greatest(F.size("h") - (SHINGLE_WORDS - 1), F.lit(0))), number)
-    tokens = F.when(F.size("h") < SHINGLE_WORDS, F.array(F.shiftrightunsigned(F.xxhash64("h"), 1))).otherwise(runs)
-    return hashed.select(*_PLACE, F.sort_array(F.array_distinct(tokens)).alias("w"))
+    tokens = F.transform(word_hashes(F.col("line")), number)
+    return lines.select(*_PLACE, F.sort_array(F.array_distinct(tokens)).alias("w"))
 
 
 def _compatible(n: Column, at: Column, m: Column, there: Column) -> Column:
