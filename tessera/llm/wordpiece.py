@@ -27,9 +27,11 @@ _REMEMBERED = 500_000  # word counts that a task keeps
 
 class PieceCounter:
     """Counts the pieces of words.  ``first`` are the pieces that start a word and
-    ``later`` those that continue it."""
+    ``later`` those that continue it.  An empty one in ``first`` is the marker alone:
+    it counts as a piece, and the whole word continues it."""
 
     def __init__(self, first: Iterable[str], later: Iterable[str]):
+        first = set(first)
         self.next: list[dict[str, int]] = [{}, {}]  # roots: word start, continuation
         whole = [False, False]
         for root, pieces in ((0, first), (1, later)):
@@ -44,6 +46,8 @@ class PieceCounter:
                 whole[node] = whole[node] or node > 1
         # where to go on when no child fits (-1: nowhere), and the pieces taken by that
         self.fail, self.popped = [-1] * len(self.next), [0] * len(self.next)
+        if "" in first:
+            self.fail[0], self.popped[0] = 1, 1
         queue = deque((root, c, child) for root in (0, 1) for c, child in self.next[root].items())
         while queue:
             parent, c, node = queue.popleft()
