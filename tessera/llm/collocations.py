@@ -39,6 +39,7 @@ _U = np.uint64
 _BLOCK = 1 << 22  # bytes of text handled at once, which bounds the working memory
 _BITS = 26  # a table of frequent runs has 2**26 bits, 8 MB, at any size of the corpus
 _TRIE_PHRASES = 500_000  # phrases in one trie, which bounds what is broadcast
+_SLICE = 4096  # phrases whose counts travel together
 
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_STOPS + bytes(range(65, 91)) + b"\t", b"\n" * len(_STOPS) + bytes(range(97, 123)) + b" ")
@@ -297,10 +298,21 @@ def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                 for _, salt, texts in _by_language(batch):
                     for run in _runs(texts, salt):
                         n += trie.count(*run)
-            seen = np.flatnonzero(n)
-            yield pa.record_batch({"id": ids[seen], "n": n[seen]})
+            for start in range(0, len(n), _SLICE):
+                if n[start:start + _SLICE].any():
+                    yield pa.record_batch({"start": [start], "counts": [n[start:start + _SLICE].tobytes()]})
 
-        counted.append(texts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")))
+        def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            total: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for start, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                    total[start] = total.get(start, 0) + np.frombuffer(counts, np.int64)
+            for start, n in total.items():
+                seen = np.flatnonzero(n)
+                yield pa.record_batch({"id": shared.value[0][start + seen], "n": n[seen]})
+
+        counted.append(texts.mapInArrow(count, "start long, counts binary").repartition("start")
+                       .mapInArrow(add, "id long, n long"))
     return reduce(DataFrame.union, counted)
 
 
