@@ -11,10 +11,15 @@ def full_name(first: str | Column = "first_name", last: str | Column = "last_nam
     return F.concat(_col(first), F.lit(" "), _col(last))
 
 
-def email_key(email: str | Column = "email") -> Column:
-    """Lookup key of an email: surrounding spaces removed, and each character
+def letter_key(value: str | Column) -> Column:
+    """Lookup key of a text: surrounding spaces removed, and each character
     lower-cased on its own, so that its place in a word does not matter."""
-    return F.array_join(F.transform(F.split(F.trim(_col(email)), ""), lambda c: F.lower(c)), "")
+    return F.array_join(F.transform(F.split(F.trim(_col(value)), ""), lambda c: F.lower(c)), "")
+
+
+def email_key(email: str | Column = "email") -> Column:
+    """Lookup key of an email."""
+    return letter_key(email)
 
 
 def text_or_empty(c: str | Column) -> Column:

@@ -1,4 +1,4 @@
-"""Declared schemas of the bank and staff tables and their readers.
+"""Declared schemas of the bank, staff and shop tables and their readers.
 
 Tables are stored as Parquet, one folder (or file) per table, named
 ``<folder>/<table>.parquet``.  Reading with the declared schema skips schema
@@ -37,6 +37,18 @@ _DDL = {
     "start_date date, end_date date, status string, created_date timestamp_ntz",
     "assignments": "assignment_id bigint, employee_id bigint, project_id bigint, hours_worked decimal(5,1), "
     "assignment_date date",
+    "staff_changes": "change_id bigint, changed_at timestamp_ntz, op string, view_dept bigint, emp_id bigint, "
+    "given array<string>, first_name string, last_name string, dept_id bigint, salary decimal(10,2), hire_date date, "
+    "manager_id bigint, email string, status string",
+    # shop
+    "shop_customers": "line_no bigint, load_no bigint, customer_id bigint, name string, email string, phone string, "
+    "registration_date date",
+    "shop_products": "line_no bigint, load_no bigint, product_id bigint, name string, regular_price decimal(12,2), "
+    "discount_price decimal(12,2), stock_quantity bigint, last_updated timestamp_ntz",
+    "shop_orders": "line_no bigint, load_no bigint, order_id bigint, customer_id bigint, order_date date, "
+    "total_amount decimal(14,2), status string",
+    "shop_order_lines": "line_no bigint, load_no bigint, order_detail_id bigint, order_id bigint, product_id bigint, "
+    "quantity bigint, unit_price decimal(12,2)",
 }
 
 SCHEMAS: dict[str, str] = dict(_DDL)  # table name -> DDL schema string
