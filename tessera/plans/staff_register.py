@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from tessera.session import run_dir
 from tessera.sources import store
 from tessera.sources.tables import as_tables
 
+# the change rules travel with the job, so executors need no copy of this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def org_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's level and top manager, and the number and pay of everyone below.
