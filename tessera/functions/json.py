@@ -13,21 +13,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+_END = "end of the document"
 
 
 def _path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
+def json_document(doc: Column) -> Column:
+    """``doc`` as a variant; NULL unless the whole text is one JSON value.
+
+    The parser ignores what follows a value, so the text is read as the first item of an
+    array whose second one must be found again.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(f', "{_END}"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == _END, F.try_variant_get(items, "$[0]", "variant"))
+
+
 def json_text(doc: Column, key: str) -> Column:
     """``doc ->> key``: the top-level field as text; NULL if missing or null."""
     return F.get_json_object(doc, _path(key))
 
 
 def json_plain(doc: Column, key: str) -> Column:
-    """Like ``json_text``, with numbers in plain notation and all their digits."""
-    plain = F.try_variant_get(F.try_parse_json(doc), _path(key), "string")
-    return F.coalesce(plain, json_text(doc, key))
+    """Like ``json_text``, with numbers in plain notation and all their digits; NULL
+    where the text as a whole is no JSON."""
+    parsed = json_document(doc)
+    return F.coalesce(F.try_variant_get(parsed, _path(key), "string"), F.when(parsed.isNotNull(), json_text(doc, key)))
 
 
 def json_decimal(doc: Column, key: str, as_type: str = "decimal(38,2)") -> Column:
@@ -51,7 +63,7 @@ def json_contains(doc: Column, pairs: dict) -> Column:
     type: numbers compare by value, strings exactly, booleans and null by
     kind.  NULL or unparsable text and non-objects never match.
     """
-    v = F.try_parse_json(doc)
+    v = json_document(doc)
     cond = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     for key, want in pairs.items():
         path = _path(key)

@@ -188,10 +188,11 @@ def payroll_serial(folder: str) -> dict[int, tuple[str, int, int, list]]:
         if company is None:
             out[b["batch_id"]] = ("NO_COMPANY_ACCOUNT", 0, 0, [])
             continue
-        if any(a is None for a in amounts):
+        given = [isinstance(e, dict) and e.get("amount") is not None for e in items]
+        if any(a is None and there for a, there in zip(amounts, given)):
             out[b["batch_id"]] = ("INVALID_AMOUNT", 0, 0, [])
             continue
-        need = sum((a for a in amounts if a > 0), Decimal(0))
+        need = sum((a for a in amounts if a is not None and a > 0), Decimal(0))
         cid = company["account_id"]
         if balance[cid] is not None and balance[cid] < need:
             out[b["batch_id"]] = ("INSUFFICIENT_FUNDS", 0, 0, [])
@@ -206,7 +207,7 @@ def payroll_serial(folder: str) -> dict[int, tuple[str, int, int, list]]:
             payee = min(cands, key=lambda a: a["account_id"]) if cands else None
             if payee is None or payee["account_number"] is None:
                 failed.append((iin, "NO_ACTIVE_ACCOUNT"))
-            elif amount <= 0:
+            elif amount is None or amount <= 0:
                 failed.append((iin, "INVALID_AMOUNT"))
             elif not holder_ok:
                 failed.append((iin, "A003"))

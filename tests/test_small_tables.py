@@ -96,6 +96,24 @@ def test_json_numbers_keep_their_digits(spark):
                    ("7.5", D("7.50")), (None, None)]
 
 
+def test_text_that_is_no_json_gives_nothing(spark):
+    df = spark.createDataFrame([('{"a": 5} x',), ('{"a": 5',), ("",), ('{"a": "5"}',), ('{"a": "x"}',)], "d string")
+    got = [tuple(r) for r in df.select(json_plain(df["d"], "a"), json_decimal(df["d"], "a")).collect()]
+    assert got == [(None, None)] * 3 + [("5", D("5.00")), ("x", None)]
+
+
+def test_payments_without_an_amount_fail_alone(spark, tmp_path):
+    pay = lambda *amounts: "[" + ",".join('{"iin": "9"%s}' % a for a in amounts) + "]"
+    batch = lambda i, *amounts: {"batch_id": i, "company_account_number": "K1", "payments": pay(*amounts)}
+    t = tables(spark, account_holders=[{"customer_id": 1, "iin": "1", "status": "active"}, {"customer_id": 2, "iin": "9"}],
+               accounts=[{"account_id": 1, "customer_id": 1, "account_number": "K1", "balance": D(100), "is_active": True},
+                         {"account_id": 2, "customer_id": 2, "account_number": "K2", "balance": D(0), "is_active": True}],
+               payroll_batches=[batch(1, ', "amount": 5', ', "amount": null', "", ', "amount": "7.5"', ', "amount": -1'),
+                                batch(2, ', "amount": 5', ', "amount": "five"'), batch(3, ""), batch(4, ', "amount": 88')])
+    got = {r["batch_id"]: tuple(r)[1:4] for r in bank_ledger.run_payroll(spark, t, out_dir=str(tmp_path)).collect()}
+    assert got == {1: ("PROCESSED", 2, 3), 2: ("INVALID_AMOUNT", 0, 0), 3: ("PROCESSED", 0, 1), 4: ("INSUFFICIENT_FUNDS", 0, 0)}
+
+
 def test_email_key_ignores_the_place_of_a_letter(spark):
     df = spark.createDataFrame([(" ΝΙΚΟΣ@x.kz",), ("νικοσ@X.kz ",), (None,)], "email string")
     assert [r[0] for r in df.select(email_key()).collect()] == ["νικοσ@x.kz", "νικοσ@x.kz", None]
