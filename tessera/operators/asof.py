@@ -8,52 +8,81 @@ currency always has rate 1.
 Rather than joining every fact to every candidate row and regrouping the facts
 (a shuffle of the big side), the rate table is first turned into a timeline of
 disjoint half-open segments ``[start, end)``, each carrying its winning rate.
-A fact then matches at most one segment, so the lookup is a single equi-join
-on (currency, day) plus a range test, with no regrouping of the facts.  The
-timeline is derived from the rate table alone; it is materialized and
-broadcast when its measured size allows.
+The segments are then dealt to the days on which there are facts: those that
+start on such a day, and the one that already holds when it begins.  A fact
+matches at most one of them, so the lookup is a single equi-join on (currency,
+day) plus a range test, with no regrouping of the facts.  Days without facts
+cost nothing, however long the rates are valid or the facts lie apart.  The
+result is materialized and broadcast when its measured size allows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import micros_after, ntz
 from tessera.operators.sizing import BROADCAST_MAX_ROWS, materialize
 
 
-def _days(start: Column, last: Column) -> Column:
-    return F.explode(F.sequence(F.to_date(start), F.to_date(last), F.expr("INTERVAL 1 DAY")))
-
-
 def _to_base(rates: DataFrame, base: str) -> DataFrame:
     return rates.where((F.col("to_currency") == base) & (F.col("from_currency") != base)
                        & (F.col("valid_from") <= F.col("valid_to")))
 
 
-def rate_timeline(rates: DataFrame, first: dt.datetime, last: dt.datetime, base: str = "KZT") -> DataFrame:
-    """Disjoint segments (currency, seg_start, seg_end, rate, rate_id) of the
-    time from ``first`` to ``last``, however long the rates are valid."""
-    r = (
-        _to_base(rates, base).where((F.col("valid_from") <= ntz(last)) & (F.col("valid_to") >= ntz(first)))
-        .select(F.col("from_currency").alias("currency"), F.col("valid_from").alias("since"), "rate", "rate_id",
-                F.greatest("valid_from", ntz(first)).alias("f"), F.least("valid_to", ntz(last)).alias("valid_to"))
-        .withColumn("e", micros_after(F.col("valid_to")))
-    )
-    points = r.select("currency", F.col("f").alias("p")).union(r.select("currency", F.col("e").alias("p"))).distinct()
-    w = Window.partitionBy("currency").orderBy("p")
-    segments = (points.withColumn("q", F.lead("p").over(w)).where(F.col("q").isNotNull())
-                .select("currency", F.col("p").alias("seg_start"), F.col("q").alias("seg_end")))
-    seg_days = segments.select("*", _days(F.col("seg_start"), micros_after(F.col("seg_end"), -1)).alias("day"))
-    rate_days = r.select("*", _days(F.col("f"), F.col("valid_to")).alias("day"))
-    covered = seg_days.join(rate_days, ["currency", "day"]).where(
-        (F.col("f") <= F.col("seg_start")) & (F.col("e") >= F.col("seg_end")))
-    return covered.groupBy("currency", "seg_start", "seg_end").agg(
-        F.max_by(F.struct("rate", "rate_id"), F.struct("since", "rate_id")).alias("w")
-    ).select("currency", "seg_start", "seg_end", F.col("w.rate").alias("rate"), F.col("w.rate_id").alias("rate_id"))
+def rate_timeline(rates: DataFrame, base: str = "KZT") -> DataFrame:
+    """Disjoint segments (currency, seg_start, seg_end, rate) of the time with a rate.
+
+    A sweep over the rates of each currency in time order: the winner of a moment is the
+    latest to start of those still valid.  The rate table grows with the calendar only.
+    """
+    schema = "currency string, seg_start timestamp_ntz, seg_end timestamp_ntz, rate decimal(18,6)"
+    rows = _to_base(rates, base).select(F.col("from_currency").alias("currency"), "valid_from", "rate_id",
+                                        micros_after(F.col("valid_to")).alias("until"), "rate")
+
+    def sweep(table: pa.Table) -> pa.Table:
+        micros = lambda c: table.column(c).cast(pa.int64()).to_pylist()
+        held = sorted(zip(micros("valid_from"), micros("rate_id"), micros("until"), table.column("rate").to_pylist()))
+        out, open_rates, i = [], [], 0
+        now = held[0][0]
+        while i < len(held) or open_rates:
+            while i < len(held) and held[i][0] <= now:
+                open_rates.append(held[i])
+                i += 1
+            while open_rates and open_rates[-1][2] <= now:
+                open_rates.pop()
+            if not open_rates:
+                now = held[i][0] if i < len(held) else now
+                continue
+            end = min(open_rates[-1][2], held[i][0]) if i < len(held) else open_rates[-1][2]
+            out.append((now, end, open_rates[-1][3]))
+            now = end
+        starts, ends, values = zip(*out)
+        return pa.table({"currency": pa.array([table.column("currency")[0].as_py()] * len(out), pa.string()),
+                         "seg_start": pa.array(starts, pa.int64()).cast(pa.timestamp("us")),
+                         "seg_end": pa.array(ends, pa.int64()).cast(pa.timestamp("us")),
+                         "rate": pa.array(values, pa.decimal128(18, 6))})
+
+    return rows.groupBy("currency").applyInArrow(sweep, schema)
+
+
+def on_days(timeline: DataFrame, days: DataFrame) -> DataFrame:
+    """The segments of ``timeline`` that touch each ``day`` of ``days``."""
+    begun = timeline.select("currency", F.to_date("seg_start").alias("day"), "seg_start", "seg_end", "rate")
+    starting = begun.join(days, "day").select("currency", "day", "seg_start", "seg_end", "rate")
+    # the last segment that started before a day may still hold when it begins
+    currencies = [r["currency"] for r in timeline.select("currency").distinct().collect()]
+    midnights = days.select(F.explode(F.array(*map(F.lit, currencies)).cast("array<string>")).alias("currency"), "day").select(
+        "currency", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(None).cast(timeline.schema).alias("held"), "day")
+    events = timeline.select("currency", F.col("seg_start").alias("at"), F.struct(*timeline.columns).alias("held"),
+                             F.lit(None).cast("date").alias("day")).unionByName(midnights)
+    earlier = Window.partitionBy("currency").orderBy("at", F.desc_nulls_last("day")).rowsBetween(Window.unboundedPreceding, 0)
+    holding = events.withColumn("held", F.last("held", ignorenulls=True).over(earlier)).where(
+        F.col("day").isNotNull() & (F.col("held.seg_end") > F.col("at")))
+    return starting.unionByName(holding.select("currency", "day", "held.seg_start", "held.seg_end", "held.rate"))
 
 
 class RateBook:
@@ -72,12 +101,8 @@ class RateBook:
         return F.broadcast(stored) if stored.count() <= self.max_rows else stored
 
     def _by_day(self, times: DataFrame, at: str) -> DataFrame:
-        first, last = times.agg(F.min(at), F.max(at)).first()
-        rates = self.rates if first else self.rates.limit(0)
-        start = first or dt.datetime(1970, 1, 1)
-        return self._sized(rate_timeline(rates, start, last or start, self.base).select(
-            "currency", "seg_start", "seg_end", "rate",
-            _days(F.col("seg_start"), micros_after(F.col("seg_end"), -1)).alias("day")))
+        days = materialize(times.select(F.to_date(at).alias("day")).where(F.col("day").isNotNull()).distinct())
+        return self._sized(on_days(materialize(rate_timeline(self.rates, self.base)), days))
 
     def lookup(self, facts: DataFrame, currency: str, at: str, out: str = "rate",
                times: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,26 +44,40 @@ SELECT DISTINCT * FROM bank_transactions
 
 
 def write_ledger_clustered(spark: SparkSession, folder: str, target: str | None = None,
-                           files_per_day: int = 4) -> DataFrame:
-    """Store the ledger for lookups by day, source-account range and pair.
+                           files_per_task: int = 4) -> DataFrame:
+    """Store the ledger for lookups by day, by source accounts and by account pair.
 
-    Folders are partitioned by day (a day reads one folder); inside a day,
-    rows are range-partitioned and sorted by (from_account_id,
-    to_account_id), so Parquet min/max statistics let an account range or
-    an account pair skip every other file and row group.
+    No single order serves all three, so there are two copies: ``by_day`` has a folder per
+    day, and ``by_account`` is sorted by source and destination over all days, so that the
+    statistics of its files rule out all but a few.  ``read_ledger`` picks the right one.
     """
-    t = as_tables(spark, folder)
-    l = t.ledger
-    l = l.withColumn("day", F.to_date("created_at"))
+    ledger = as_tables(spark, folder).ledger.withColumn("day", F.to_date("created_at"))
     target = target or run_dir(spark, "write_ledger_clustered") + "/ledger"
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    laid = (l.repartitionByRange(n * files_per_day, "day", "from_account_id", "to_account_id")
-            .sortWithinPartitions("day", "from_account_id", "to_account_id"))
-    laid.write.partitionBy("day").parquet(target)
-    return spark.read.schema(LEDGER_COLUMNS + ", day date").parquet(target).select("transaction_id", "from_account_id", "to_account_id", "amount_kzt",
+    files = files_per_task * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pair = ["from_account_id", "to_account_id"]
+    for copy, order in (("by_day", ["day", *pair]), ("by_account", [*pair, "created_at", "transaction_id"])):
+        writer = ledger.repartitionByRange(files, *order).sortWithinPartitions(*order).write
+        (writer.partitionBy("day") if copy == "by_day" else writer).parquet(f"{target}/{copy}")
+        ledger = read_ledger(spark, target)
+    return read_ledger(spark, target).select("transaction_id", "from_account_id", "to_account_id", "amount_kzt",
                                              "type", "created_at", "day")
 
 
+def read_ledger(spark: SparkSession, target: str, day: dt.date | None = None, sources: tuple[int, int] | None = None,
+                pair: tuple[int, int] | None = None) -> DataFrame:
+    """The ledger stored at ``target``, or its rows of one day, of a range of source accounts
+    or of an account pair, read from the copy that needs the fewest files."""
+    copy = "by_account" if (sources or pair) else "by_day"
+    rows = spark.read.schema(LEDGER_COLUMNS + ", day date").parquet(f"{target}/{copy}")
+    if day:
+        rows = rows.where(F.col("day") == F.lit(day))
+    if sources:
+        rows = rows.where(F.col("from_account_id").between(*sources))
+    if pair:
+        rows = rows.where((F.col("from_account_id") == pair[0]) & (F.col("to_account_id") == pair[1]))
+    return rows
+
+
 WRITE_LEDGER_CLUSTERED_SQL = """
 SELECT DISTINCT transaction_id, from_account_id, to_account_id, amount_kzt, type, created_at,
        CAST(created_at AS DATE) AS day

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions.json import json_decimal, json_plain
 from tessera.functions.money import mean_rounded
 from tessera.functions.text import email_key
-from tessera.operators.asof import RateBook
+from tessera.operators.asof import RateBook, on_days, rate_timeline
 from tessera.operators.quality import dependency_violations, lossless_report
 from tessera.plans import bank_ledger, bank_quality, bank_reports, bank_storage, staff_changes, staff_queries, staff_reports
 from tessera.sources import store
@@ -132,10 +134,32 @@ def test_rates_valid_for_ever(spark):
     got = {r["seq"]: r["exchange_rate"] for r in bank_ledger.convert_to_base(spark, t).collect()}
     assert got == {1: 500, 2: 510, 3: 520, 4: 510, 5: None, 6: 1, 7: None}
     assert {r["currency"]: r["rate"] for r in RateBook(t.exchange_rates).at(day(7)).collect()} == {"USD": 520, "EUR": 600, "KZT": 1}
+    # one request in a far year costs one more day, not all the days until then
+    far = tables(spark, exchange_rates=[rate(1, "USD", 500, dt.datetime(1, 1, 1), dt.datetime(9999, 12, 31, 23, 59, 59, 999999))],
+                 transfer_requests=[request(1, "USD", dt.datetime(1, 1, 1)), request(2, "USD", dt.datetime(9999, 12, 31, 23)), request(3, "USD", day(4))])
+    assert {r["exchange_rate"] for r in bank_ledger.convert_to_base(spark, far).collect()} == {500}
+    assert on_days(rate_timeline(far.exchange_rates), far.transfer_requests.select(F.to_date("requested_at").alias("day"))).count() == 3
     empty = tables(spark)
     assert bank_ledger.convert_to_base(spark, empty).count() == 0
 
 
+def test_every_moment_has_its_latest_rate(spark):
+    r = random.Random(6)
+    at = lambda hours: dt.datetime(2026, 1, 1) + dt.timedelta(hours=hours)
+    spans = [(i, r.choice(["USD", "EUR"]), r.choice(["KZT", "KZT", "KZT", "EUR"]), r.randrange(0, 200, 6)) for i in range(60)]
+    rates = [{"rate_id": i, "from_currency": c, "to_currency": to, "rate": D(i + 1), "valid_from": at(f), "valid_to": at(f + r.randrange(-2, 80, 6))}
+             for i, c, to, f in spans]
+    requests = [{"seq": i, "currency": r.choice(["USD", "EUR"]), "amount": D(1), "requested_at": at(r.randrange(0, 300))} for i in range(300)]
+
+    def valid(q):
+        found = [(x["valid_from"], x["rate_id"], x["rate"]) for x in rates if x["from_currency"] == q["currency"] and x["to_currency"] == "KZT"
+                 and x["valid_from"] <= q["requested_at"] <= x["valid_to"]]
+        return max(found)[2] if found else None
+
+    got = bank_ledger.convert_to_base(spark, tables(spark, exchange_rates=rates, transfer_requests=requests)).collect()
+    assert {x["seq"]: x["exchange_rate"] for x in got} == {q["seq"]: valid(q) for q in requests} and len(got) == 300
+
+
 def test_second_batch_may_not_repeat_stored_keys(spark, tmp_path):
     def load(*rows):
         holders = [dict(zip(("customer_id", "iin", "status"), r)) for r in rows]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tessera.operators.changes import insert_rows
@@ -13,18 +15,36 @@ from tessera.sources import store
 from tessera.sources.tables import Tables
 
 
-def test_ledger_layout_prunes_by_day_and_account(spark, tiny, tmp_path):
-    target = str(tmp_path / "ledger")
-    out = bank_storage.write_ledger_clustered(spark, tiny, target)
-    assert out.count() == Tables(spark, tiny).ledger.count()
-    days = [p.name for p in Path(target).iterdir() if p.name.startswith("day=")]
-    assert len(days) > 10
-    stored = spark.read.parquet(target)
-    one_day = stored.where(F.col("day") == F.lit(days[0][4:]).cast("date"))
-    files_read = one_day.select(F.input_file_name()).distinct().count()
-    assert files_read < len(stored.inputFiles()) / 5
-    plan = stored.where(F.col("from_account_id").between(1, 3))._jdf.queryExecution().executedPlan().toString()
-    assert "from_account_id" in plan and "PushedFilters" in plan
+def files_that_may_hold(copy: Path, **ranges: tuple[int, int]) -> tuple[int, int]:
+    """How many files the statistics leave for the given column ranges, and how many there are."""
+    files = sorted(copy.rglob("*.parquet"))
+    may = 0
+    for file in files:
+        meta = pq.ParquetFile(file).metadata
+        names = [meta.schema.column(i).name for i in range(meta.num_columns)]
+        groups = [{c: meta.row_group(g).column(names.index(c)).statistics for c in ranges} for g in range(meta.num_row_groups)]
+        may += any(all(s[c].has_min_max and s[c].min <= high and s[c].max >= low for c, (low, high) in ranges.items()) for s in groups)
+    return may, len(files)
+
+
+def test_ledger_lookups_read_few_files(spark, tiny, tmp_path):
+    out = bank_storage.write_ledger_clustered(spark, tiny, str(tmp_path), files_per_task=8)
+    ledger = Tables(spark, tiny).ledger
+    assert out.count() == ledger.count()
+    pairs = ledger.where("from_account_id is not null and to_account_id is not null").groupBy(
+        "from_account_id", "to_account_id").count().orderBy(F.desc("count"), "from_account_id", "to_account_id").collect()
+    for source, destination, n in (pairs[0], pairs[len(pairs) // 2], pairs[-1]):
+        may, files = files_that_may_hold(tmp_path / "by_account", from_account_id=(source, source), to_account_id=(destination,) * 2)
+        assert files >= 40 and 1 <= may < files / 10
+        assert bank_storage.read_ledger(spark, str(tmp_path), pair=(source, destination)).count() == n
+    sources = sorted({r["from_account_id"] for r in pairs})[50:60]
+    may, files = files_that_may_hold(tmp_path / "by_account", from_account_id=(sources[0], sources[-1]))
+    assert may < files / 10
+    found = bank_storage.read_ledger(spark, str(tmp_path), sources=(sources[0], sources[-1]))
+    assert found.count() == ledger.where(F.col("from_account_id").between(sources[0], sources[-1])).count() > 0
+    one_day = bank_storage.read_ledger(spark, str(tmp_path), day=dt.date(2026, 2, 3))
+    assert one_day.select(F.input_file_name()).distinct().count() <= 3
+    assert one_day.count() == ledger.where(F.to_date("created_at") == F.lit(dt.date(2026, 2, 3))).count() > 0
 
 
 def test_lookup_keys_partitioned(spark, tiny, tmp_path):
