@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.discovery import Structure
 from tessera.operators.quality import duplicated, failed_rules, orphans, profile_keys as profile_candidates
 from tessera.operators.relational import fails, when_true
 from tessera.session import run_dir
@@ -244,3 +245,23 @@ UNION ALL SELECT 'accounts', ['customer_id'], k2, k2 FROM k
 UNION ALL SELECT 'accounts', ['customer_id', 'currency'], k3, k3 AND NOT k2 FROM k
 UNION ALL SELECT 'accounts', ['account_id', 'currency'], k4, k4 AND NOT k0 FROM k
 """
+
+
+KEYED_TABLES = ("accounts", "account_holders", "bank_transactions", "employees", "assignments")
+
+
+def discover_keys(spark: SparkSession, folder: str, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
+    """All minimal sets of columns that tell the different rows of each table apart.
+
+    ``has_nulls`` marks sets with a NULL in one of their columns, which cannot become a
+    declared primary key.
+    """
+    t = as_tables(spark, folder)
+    found = []
+    for name in tables:
+        table = t.read(name)
+        structure = Structure(table)
+        nulls = table.agg(*[F.coalesce(F.bool_or(F.col(c).isNull()), F.lit(False)).alias(c) for c in table.columns]).first()
+        for key in map(structure.names, structure.keys()):
+            found.append((name, key, any(nulls[c] for c in key)))
+    return spark.createDataFrame(found, "table_name string, columns array<string>, has_nulls boolean")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.discovery import Structure
 from tessera.operators.quality import check_rules, dependency_violations, duplicate_keys, lossless_report
 from tessera.operators.relational import when_true
 from tessera.operators.sizing import materialize
@@ -219,3 +220,16 @@ SELECT (SELECT count(*) FROM (SELECT * FROM w EXCEPT SELECT * FROM j)) AS lost,
        (SELECT count(*) FROM (SELECT * FROM w EXCEPT SELECT * FROM j)) = 0
          AND (SELECT count(*) FROM (SELECT * FROM j EXCEPT SELECT * FROM w)) = 0 AS lossless
 """
+
+
+def discover_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """All minimal dependencies lhs -> rhs that hold in the wide staff table.
+
+    ``breaks_bcnf`` marks those whose left side does not tell the rows apart: their columns
+    belong in a table of their own.
+    """
+    structure = Structure(wide_staff(as_tables(spark, folder)))
+    keys = structure.keys()
+    rows = [(structure.names(have), structure.columns[target], not any(have & key == key for key in keys))
+            for have, target in structure.dependencies()]
+    return spark.createDataFrame(rows, "lhs array<string>, rhs string, breaks_bcnf boolean")
