@@ -5,45 +5,50 @@ debit spends nothing, and money credited by an accepted request can fund a
 later debit of another account.  A plain running sum is wrong after the first
 refusal, so each account's events are folded in order.
 
-The cross-account dependency is resolved by iterating to a fixed point:
-
-1. guess the accepted set (initially empty: no credits are seen, which on
-   the bank's data converges in fewer rounds than guessing that every
-   request passing the stateless checks is accepted);
-2. per account, fold in ``seq`` order its opening balance, its own debits and
-   the credits of requests accepted in the current guess (a credit is seen
-   only by strictly later requests);
+Accounts that pass money on to each other are decided together: their events
+form one stream in ``seq`` order, in which an accepted debit is credited to the
+other account at once.  So a chain of dependent transfers, however long, takes
+one pass.  Very large groups of such accounts are taken apart, and what passes
+between streams is resolved by iterating to a fixed point:
+
+1. guess the accepted set (initially the requests that cannot be refused);
+2. per stream, fold in ``seq`` order the opening balances, the debits, and the
+   credits that come from other streams by requests accepted in the current
+   guess (a credit is seen only by strictly later requests);
 3. the accepted set this yields is the next guess; stop when it no longer
    changes.
 
 A decision depends only on earlier decisions, so the fixed point is unique and
-equals serial execution; rounds grow with the longest chain of dependent
-transfers.  Each round is one shuffle of the events by account, materialized
-to the shared checkpoint folder.  Each partition's events reach Python as a
-stream of Arrow batches sorted by (account, seq), so only the running balance
-and per-day totals of one account are held in memory, however busy it is, and
-there is no per-account call overhead.
+equals serial execution, however the accounts are dealt to streams.  Each round
+is one shuffle of the events by stream, materialized to the shared checkpoint
+folder.  Each partition's events reach Python as Arrow batches sorted by
+(stream, seq), so only the balances and per-day totals of one stream's accounts
+are held in memory, and there is no per-account call overhead.
 """
 
 import decimal
 import logging
 import sys
+from functools import reduce
+from itertools import count
 from typing import Iterator
 
 import pyarrow as pa
-from itertools import count
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.hierarchy import connected
 from tessera.operators.sizing import materialize
 
 # The fold runs in Python workers; shipping this module's functions by value
 # means workers need only pyarrow and the standard library, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OPENING, DEBIT, CREDIT = 0, 1, 2
+OPENING, DEBIT, CREDIT, PASSED_ON = 0, 1, 2, 3  # passed on: a credit by a debit of the same stream
+
+# Accounts with more events than this between them are not decided in one stream.
+TOGETHER_MAX_EVENTS = 500_000
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +57,7 @@ EVENT_FIELDS = (
     ("account_id", "bigint"), ("kind", "int"), ("seq", "bigint"), ("amount", "decimal(18,2)"),
     ("need", "decimal(38,10)"), ("pre_reason", "string"), ("post_reason", "string"), ("day", "date"),
     ("kzt", "decimal(38,8)"), ("day_opening", "decimal(38,2)"), ("day_limit", "decimal(18,2)"),
-    ("check_limit", "boolean"), ("balance", "decimal(18,2)"),
+    ("check_limit", "boolean"), ("balance", "decimal(18,2)"), ("stream", "bigint"),
 )
 DECISION_COLUMNS = "account_id bigint, seq bigint, result string, balance_after decimal(38,2), day_total decimal(38,8)"
 
@@ -76,21 +81,20 @@ class Rules:
 
 
 def _folder(rules: Rules):
-    """Partition function: fold the events of every account in the partition.
+    """Partition function: fold the events of every stream in the partition.
 
-    Rows arrive hash-partitioned by account and sorted by (account, seq,
-    kind), as Arrow batches; an account's state is reset where the account
-    changes, and its closing balance is emitted there.
+    Rows arrive hash-partitioned by stream and sorted by (stream, seq, kind), as
+    Arrow batches; the state is reset where the stream changes, and the closing
+    balances of its accounts are emitted there.
     """
     cents = decimal.Decimal("0.01")
     eighth = decimal.Decimal("0.00000001")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = decimal.Context(prec=60)
-        account = None
-        balance = None
+        stream = last_seq = accepted = None
+        balances: dict = {}
         day_spent: dict = {}
-        last_seq = None
         out = ([], [], [], [], [])
 
         def emit(acct, seq, result, bal, day_total):
@@ -103,23 +107,24 @@ def _folder(rules: Rules):
         for batch in batches:
             cols = batch.to_pydict()
             for i in range(batch.num_rows):
+                if cols["stream"][i] != stream:
+                    for closed, left in balances.items():
+                        emit(closed, None, None, left, None)
+                    stream, last_seq, accepted, balances, day_spent = cols["stream"][i], None, None, {}, {}
                 acct = cols["account_id"][i]
-                if acct != account:
-                    if account is not None:
-                        emit(account, None, None, balance, None)
-                    account, balance, day_spent, last_seq = acct, None, {}, None
                 kind = cols["kind"][i]
                 seq = cols["seq"][i]
                 if kind == OPENING:
-                    balance = cols["balance"][i]
+                    balances[acct] = cols["balance"][i]
                     continue
                 if last_seq is not None and seq < last_seq:
                     raise RuntimeError("settlement events are not in seq order")
                 last_seq = seq
                 amount = cols["amount"][i]
-                if kind == CREDIT:
-                    if balance is not None and amount is not None:
-                        balance = ctx.add(balance, amount)
+                balance = balances.setdefault(acct, None)
+                if kind != DEBIT:
+                    if balance is not None and amount is not None and (kind == CREDIT or accepted == seq):
+                        balances[acct] = ctx.add(balance, amount)
                     continue
                 result = cols["pre_reason"][i]
                 if result is None:
@@ -131,24 +136,24 @@ def _folder(rules: Rules):
                         result = rules.funds_reason
                 if result is None:
                     result = cols["post_reason"][i]
-                day = cols["day"][i]
+                day = (acct, cols["day"][i])
                 kzt = cols["kzt"][i]
                 day_total = ctx.add(cols["day_opening"][i] or 0, day_spent.get(day, 0))
                 if result is None and cols["check_limit"][i] and cols["day_limit"][i] is not None:
                     if ctx.add(day_total, kzt or 0) > cols["day_limit"][i]:
                         result = rules.limit_reason
                 if result is None:
-                    result = rules.success
+                    result, accepted = rules.success, seq
                     if balance is not None and amount is not None:
-                        balance = ctx.subtract(balance, amount)
+                        balances[acct] = ctx.subtract(balance, amount)
                     if kzt is not None:
                         day_spent[day] = ctx.add(day_spent.get(day, 0), kzt)
-                emit(account, seq, result, balance, day_total)
+                emit(acct, seq, result, balances[acct], day_total)
             if len(out[0]) >= 8192:
                 yield _decisions(*out)
                 out = ([], [], [], [], [])
-        if account is not None:
-            emit(account, None, None, balance, None)
+        for closed, left in balances.items():
+            emit(closed, None, None, left, None)
         yield _decisions(*out)
 
     return fold
@@ -162,7 +167,7 @@ def _decisions(accounts, seqs, results, balances, day_totals) -> pa.RecordBatch:
         schema=_DECISION_TYPE)
 
 
-def _events(openings: DataFrame, debits: DataFrame, credits: DataFrame) -> DataFrame:
+def _events(*parts: tuple[DataFrame, int]) -> DataFrame:
     def shape(df: DataFrame, kind: int) -> DataFrame:
         present = set(df.columns)
         cols = []
@@ -175,21 +180,43 @@ def _events(openings: DataFrame, debits: DataFrame, credits: DataFrame) -> DataF
                 cols.append(F.lit(None).cast(typ).alias(name))
         return df.select(*cols)
 
-    return shape(openings, OPENING).unionByName(shape(debits, DEBIT)).unionByName(shape(credits, CREDIT))
+    return reduce(DataFrame.unionByName, [shape(df, kind) for df, kind in parts])
 
 
-def fold_once(openings: DataFrame, debits: DataFrame, credits: DataFrame, rules: Rules) -> DataFrame:
-    """One ordered pass per account over openings, debits and given credits.
+def fold_once(openings: DataFrame, debits: DataFrame, passed_on: DataFrame, credits: DataFrame, rules: Rules) -> DataFrame:
+    """One ordered pass per stream over openings, debits, the credits that these
+    give to accounts of the same stream, and given credits from other streams.
 
     Returns decision rows (account_id, seq, result, balance_after) for every
     debit and one closing row per account with ``seq`` NULL.
     """
-    events = _events(openings, debits, credits).where(F.col("account_id").isNotNull())
-    ordered = (events.repartition("account_id")
-               .sortWithinPartitions("account_id", F.col("seq").asc_nulls_first(), "kind"))
+    events = _events((openings, OPENING), (debits, DEBIT), (passed_on, PASSED_ON), (credits, CREDIT))
+    ordered = (events.repartition("stream")
+               .sortWithinPartitions("stream", F.col("seq").asc_nulls_first(), "kind"))
     return ordered.mapInArrow(_folder(rules), DECISION_COLUMNS)
 
 
+def _streams(openings: DataFrame, debits: DataFrame, credits: DataFrame) -> DataFrame:
+    """``account_id`` and ``stream``: accounts with a payment between them share one,
+    directly or through others, unless they have too many events for one task."""
+    payments = credits.join(debits.select("seq", F.col("account_id").alias("_payer")), "seq")
+    groups = connected(payments.groupBy(F.col("_payer").alias("a"), F.col("account_id").alias("b")).count().select("a", "b"))
+    events = debits.select("account_id").unionByName(credits.select("account_id")).groupBy(F.col("account_id").alias("node")).count()
+    small = groups.join(events, "node").groupBy("group").agg(F.sum("count").alias("_events")).where(
+        F.col("_events") <= TOGETHER_MAX_EVENTS).select("group")
+    together = groups.join(small, "group").select(F.col("node").alias("account_id"), "group")
+    return openings.select("account_id").join(together, "account_id", "left").select(
+        "account_id", F.coalesce("group", "account_id").alias("stream"))
+
+
+def complete_debits(debits: DataFrame) -> DataFrame:
+    """``debits`` with every column that a decision reads; a debit needs its amount."""
+    for name, typ in EVENT_FIELDS:
+        if name not in debits.columns and name not in ("kind", "balance", "stream"):
+            debits = debits.withColumn(name, F.lit(None).cast(typ))
+    return debits.withColumn("need", F.coalesce(F.col("need"), F.col("amount")))
+
+
 def safe_accounts(openings: DataFrame, debits: DataFrame, rules: Rules) -> DataFrame:
     """Accounts whose debits cannot be refused for funds or the daily limit.
 
@@ -218,8 +245,7 @@ def safe_accounts(openings: DataFrame, debits: DataFrame, rules: Rules) -> DataF
     return o.where(funds_ok).select("account_id").join(limit_risk, "account_id", "left_anti")
 
 
-def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules,
-           start: str = "none", fast_path: bool = True) -> DataFrame:
+def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules, fast_path: bool = True) -> DataFrame:
     """Iterate ``fold_once`` until the accepted set is stable.
 
     ``openings``: (account_id, balance) of every account.
@@ -232,20 +258,14 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules,
     With ``fast_path`` the accounts that cannot refuse (``safe_accounts``)
     are decided without folding and get their closing balance by
     aggregation; their decision rows carry no balance or day total.  After the
-    first pass only the accounts whose incoming credits changed are folded
-    again; every other account's fold has the same inputs and so the same
-    result.  ``start`` is the first guess of the accepted set: ``"all"``
-    requests passing the stateless checks, or ``"none"``; either reaches the
-    same fixed point, in a different number of rounds.
+    first pass only the streams whose incoming credits changed are folded
+    again; every other one has the same inputs and so the same result.
     Every round decides at least the earliest request still open, so the rounds
     end.  Returns the materialized decisions of the fixed point.
     """
-    for name, typ in EVENT_FIELDS:
-        if name not in debits.columns and name not in ("kind", "balance"):
-            debits = debits.withColumn(name, F.lit(None).cast(typ))
-    debits = materialize(debits.withColumn("need", F.coalesce(F.col("need"), F.col("amount"))))
+    debits = materialize(complete_debits(debits))
     fixed = safe = None
-    all_openings = openings
+    all_openings, all_debits = openings, debits
     if fast_path:
         safe = materialize(safe_accounts(openings, debits, rules))
         safe_debits = debits.join(safe, "account_id", "left_semi")
@@ -255,14 +275,21 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules,
         openings = openings.join(safe, "account_id", "left_anti")
         debits = debits.join(safe, "account_id", "left_anti")
 
-    def to_folded(credits: DataFrame) -> DataFrame:
-        return credits if safe is None else credits.join(safe, "account_id", "left_anti")
-
-    guess = debits.where(F.col("pre_reason").isNull())
-    guess = guess.select("seq") if start == "all" else guess.select("seq").limit(0)
+    # what accepted requests would credit to accounts that have to be folded
+    openings = openings.where(F.col("account_id").isNotNull())
+    credits = credit_of(all_debits.select("seq")).join(openings.select("account_id"), "account_id", "left_semi")
+    credits = materialize(credits.select("account_id", "seq", "amount"))
+    streams = materialize(_streams(openings, debits, credits))
+    openings, debits = openings.join(streams, "account_id"), materialize(debits.join(streams, "account_id"))
+    payers = debits.select("seq", F.col("stream").alias("_from"))
+    credits = materialize(credits.join(streams, "account_id").join(payers, "seq", "left"))
+    inside = F.coalesce(F.col("_from") == F.col("stream"), F.lit(False))
+    passed_on, incoming = credits.where(inside).drop("_from"), credits.where(~inside).drop("_from")
+
+    guess = debits.select("seq").limit(0)
     if fixed is not None:
         guess = guess.unionByName(fixed.where(F.col("result") == rules.success).select("seq"))
-    decisions = fold_once(openings, debits, to_folded(credit_of(guess)), rules)
+    decisions = fold_once(openings, debits, passed_on, incoming.join(guess, "seq", "left_semi"), rules)
     if fixed is not None:
         decisions = decisions.unionByName(fixed.select(
             "account_id", "seq", "result", F.lit(None).cast("decimal(38,2)").alias("balance_after"),
@@ -273,16 +300,16 @@ def settle(openings: DataFrame, debits: DataFrame, credit_of, rules: Rules,
         now = decisions.where(F.col("result") == rules.success).select("seq")
         # requests whose acceptance differs from the guess, both ways (joins by column name)
         moved = now.join(guess, "seq", "left_anti").unionByName(guess.join(now, "seq", "left_anti"))
-        targets = materialize(to_folded(credit_of(moved).select("account_id").distinct()))
-        stable = targets.limit(1).count() == 0
-        log.info("settlement round %d: %s", round_no, "stable" if stable else "refolding changed accounts")
+        targets = materialize(incoming.join(moved, "seq", "left_semi").select("stream").distinct())
+        stable = targets.isEmpty()
+        log.info("settlement round %d: %s", round_no, "stable" if stable else "refolding changed streams")
         if stable:
             break
         guess = now
-        part = fold_once(openings.join(targets, "account_id", "left_semi"),
-                         debits.join(targets, "account_id", "left_semi"),
-                         credit_of(guess).join(targets, "account_id", "left_semi"), rules)
-        decisions = materialize(decisions.join(targets, "account_id", "left_anti").unionByName(part))
+        part = fold_once(*[df.join(targets, "stream", "left_semi") for df in (openings, debits, passed_on)],
+                         incoming.join(guess, "seq", "left_semi").join(targets, "stream", "left_semi"), rules)
+        refolded = openings.join(targets, "stream", "left_semi").select("account_id")
+        decisions = materialize(decisions.join(refolded, "account_id", "left_anti").unionByName(part))
     if fixed is None:
         return decisions
     # closing balances of the safe accounts: opening - accepted debits + final credits

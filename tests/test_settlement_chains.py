@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from serial_models import settle_serial, transfer_if_sufficient_serial
+from tessera.operators import settlement
 from tessera.plans import bank_ledger
 from tessera.sources.tables import SCHEMAS
 
@@ -132,3 +133,21 @@ def test_chain_audit_rows(spark, chain, tmp_path):
     doc = json.loads(limit_rows[0]["new_values"])
     assert set(doc) == {"today_total", "current", "limit"}
     assert Decimal(str(doc["today_total"])) == D("110")  # 10 from the ledger + 100 accepted earlier that day
+
+
+@pytest.mark.parametrize("length, together, rounds", [(200, 500_000, 2), (9, 1, 12)])
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch, length, together, rounds):
+    """Each account can only pay with what the one before has sent it."""
+    folds = []
+    monkeypatch.setattr(settlement, "TOGETHER_MAX_EVENTS", together)
+    monkeypatch.setattr(settlement, "fold_once", lambda *a, fold=settlement.fold_once: folds.append(1) or fold(*a))
+    openings = spark.createDataFrame([(i, D(100 if i == 0 else 0)) for i in range(length + 1)], "account_id long, balance decimal(18,2)")
+    # the chain tried once too early, from its end, and once in order
+    moves = [(length - i, length - 1 - i) for i in range(length - 1)] + [(length + 1 + i, i) for i in range(length)]
+    debits = spark.createDataFrame([(seq, i, D(100)) for seq, i in moves], "seq long, account_id long, amount decimal(18,2)")
+    credits = spark.createDataFrame([(seq, i + 1, D(100)) for seq, i in moves], "seq long, account_id long, amount decimal(18,2)")
+    out = settlement.settle(openings, debits, lambda accepted: credits.join(accepted, "seq", "left_semi"), settlement.Rules()).collect()
+    assert {r["seq"]: r["result"] for r in out if r["seq"] is not None} == {
+        seq: "SUCCESS" if seq > length else "A004" for seq, _ in moves}
+    assert {r["account_id"]: r["balance_after"] for r in out if r["seq"] is None} == {i: 100 * (i == length) for i in range(length + 1)}
+    assert len(folds) <= rounds
