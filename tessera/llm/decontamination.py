@@ -67,8 +67,8 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document contains no item.  Rows without an id
     cannot be named by a match and stay."""
-    gone = materialize(contained_items(docs, items).select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = materialize(contained_items(docs, items).select("doc_id").distinct())
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def decontamination_report(spark: SparkSession, folder: str) -> DataFrame:

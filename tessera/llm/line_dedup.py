@@ -157,6 +157,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return gone.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
+def _without(text: str, removed: str) -> Column:
+    """``text`` without the lines whose ascending numbers are in ``removed``: the
+    stretches between them, each taken in one piece."""
+    def joined(lines: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(removed, lambda i: i + 1))
+        between = F.arrays_zip(starts.alias("start"), F.concat(F.col(removed), F.array(F.size(lines))).alias("end"))
+        return F.array_join(F.flatten(F.transform(between, lambda b: F.slice(lines, b["start"] + 1, b["end"] - b["start"]))), "\n")
+
+    # an array of one item, so that the text is split once and not for every stretch
+    return F.get(F.transform(F.array(F.split(text, "\n")), joined), F.lit(0))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and ``n_chars``,
     where there is one, set to its new length.  A document that loses all its
@@ -164,8 +176,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = materialize(repeated_lines(docs)).select(F.col("doc").alias("_doc"), F.col("removed").alias("_removed"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(
         gone, F.col("row.doc_id") == F.col("_doc"), "left")
-    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_doc").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("_doc").isNull(), F.col("row.text")).otherwise(_without("row.text", "_removed"))
     rows = rows.select("row", text.alias("text"), F.col("_doc").isNotNull().alias("changed"))
     rows = rows.where(~F.col("changed") | F.col("text").rlike(_WORD))
     new = {"text": F.col("text"), "n_chars": F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))

@@ -224,8 +224,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document
     with the smallest id stays.  Rows without an id stay."""
-    groups = near_duplicate_groups(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("_gone"), "left_anti")
+    groups = near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(groups, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def ngram_join_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,11 +28,13 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 MIN_ASSIGNED = 8
 
-WINDOW = 24
-# Per character class: its characters and the entropy, in bits, of a random-looking window.
+# Per character class: its characters, what a string of less than 24 must have to be
+# looked at (longer ones may be anything), and the entropy, in bits, of random-looking
+# windows of 16 and of 24 characters.
+SHORT, WINDOW = 16, 24
 CLASSES = {
-    "hex": ("0123456789abcdef", 3.0),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.9),
+    "hex": ("0123456789abcdef", ("0-9", "a-f"), 2.9, 3.0),
+    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", ("0-9", "a-z", "A-Z"), 3.5, 3.9),
 }
 # Placeholders in documentation, alphabets and UUIDs.
 ALLOWED = (r"(?i)example|placeholder|x{8}|0123456789|abcdefgh"
@@ -60,13 +62,14 @@ def _spans(kind: str, text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
-def _top_entropy(found: Column, characters: str) -> Column:
+def _top_entropy(found: Column, characters: str, window: int) -> Column:
     """The highest entropy, in bits, of any window of ``found``."""
     codes = F.transform(F.split(found, ""), lambda c: F.instr(F.lit(characters), c))
-    weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
-    # a character enters as its number and leaves as the negative of it
-    moves = F.flatten(F.transform(codes, lambda c, i: F.when(i < WINDOW, F.array(c)).otherwise(
-        F.array(c, -F.get(codes, i - WINDOW)))))
+    weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
+    # a character enters as its number and leaves, a window later, as the negative of it
+    left = F.slice(F.concat(F.array_repeat(F.lit(0), window), codes), F.lit(1), F.length(found))
+    moves = F.flatten(F.transform(F.arrays_zip(codes.alias("new"), left.alias("old")), lambda c: F.when(
+        c["old"] == 0, F.array(c["new"])).otherwise(F.array(c["new"], -c["old"]))))
     start = F.struct(F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0).alias("n"),
                      F.lit(0.0).alias("sum"), F.lit(0.0).alias("top"))
 
@@ -74,7 +77,7 @@ def _top_entropy(found: Column, characters: str) -> Column:
         place, sign = F.abs(move) - 1, F.signum(move).cast("int")
         before, n = F.get(a["counts"], place), a["n"] + sign
         total = a["sum"] + F.get(weight, before + sign) - F.get(weight, before)
-        entropy = F.when(n == WINDOW, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(0.0)
+        entropy = F.when(n == window, F.lit(math.log2(window)) - total / window).otherwise(0.0)
         return F.struct(F.transform(a["counts"], lambda c, i: F.when(i == place, c + sign).otherwise(c)).alias("counts"),
                         n.alias("n"), total.alias("sum"), F.greatest(a["top"], entropy).alias("top"))
 
@@ -82,13 +85,16 @@ def _top_entropy(found: Column, characters: str) -> Column:
 
 
 def _random_strings(text: Column) -> Column:
-    """Long strings of one class with a random-looking window."""
-    def of_class(characters: str, least: float) -> Column:
+    """Strings of one class with a random-looking window."""
+    def of_class(characters: str, kinds: tuple[str, ...], least_short: float, least: float) -> list[Column]:
         one = "[" + characters.replace("-", r"\-") + "]"
-        spans = _spans("entropy", text, rf"(?<!{one}){one}{{{WINDOW},}}")
-        return F.filter(spans, lambda s: ~s["found"].rlike(ALLOWED) & (_top_entropy(s["found"], characters) >= least))
+        has = "".join(f"(?={one}*[{kind}])" for kind in kinds)
+        tests = ((rf"(?<!{one}){has}{one}{{{SHORT},{WINDOW - 1}}}(?!{one})", SHORT, least_short),
+                 (rf"(?<!{one}){one}{{{WINDOW},}}", WINDOW, least))
+        return [F.filter(_spans("entropy", text, pattern), lambda s: ~s["found"].rlike(ALLOWED) & (
+            _top_entropy(s["found"], characters, window) >= limit)) for pattern, window, limit in tests]
 
-    return F.array_distinct(F.concat(*[of_class(*c) for c in CLASSES.values()]))
+    return F.array_distinct(F.concat(*[spans for c in CLASSES.values() for spans in of_class(*c)]))
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
