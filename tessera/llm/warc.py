@@ -5,7 +5,8 @@ where a member starts.  Tasks scan byte ranges for the gzip magic; Spark's line
 reader does that when the magic is its line separator, on any file system, and gives
 each task the records that start in its range.  The magic may also occur inside
 compressed data, so a candidate only counts as a record if it decodes and begins with
-a WARC header; otherwise it continues the one before it.
+a WARC header; otherwise it continues the one before it.  Where the range of a task ends
+within such a record, its parts are handed over by file and place and put together.
 
 Pages with equal payloads are stored once: the one with the smallest id as a response,
 the others as revisits that refer to it and hold no payload, only its length and digest.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,13 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import documents
+from tessera.operators.sizing import materialize
 from tessera.session import run_dir
 
 MAGIC = b"\x1f\x8b\x08"
+_PAGE = re.compile(r"<urn:page:(\d+)>")
 _NO_ID = 2**63 - 1
 
 RECORD_COLUMNS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-                  "refers_to long, payload binary")
+                  "refers_to long, payload binary, record_id string")
+# what a task could not finish: members in order of file, range and place
+_PART_COLUMNS = "file string, range long, place long, part binary"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -88,8 +94,9 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                        F.octet_length(html).alias("size")).where(F.col("size") >= min_revisit_bytes)
     # only payloads that several pages share take part in the join by digest
     firsts = seen.groupBy("digest").agg(F.min("key").alias("refers_to"), F.max("key").alias("last")).where("refers_to < last")
-    revisits = seen.join(firsts, "digest").where("key <> refers_to").select("key", "refers_to").distinct()
-    marked = rows.withColumn("key", F.coalesce("page_id", F.lit(_NO_ID))).join(revisits, "key", "left")
+    revisits = seen.join(firsts, "digest").where("key <> refers_to").select("key", "digest", "refers_to").distinct()
+    marked = rows.withColumn("key", F.coalesce("page_id", F.lit(_NO_ID))).withColumn(
+        "digest", F.sha1(html.cast("binary"))).join(revisits, ["key", "digest"], "left")
     members = marked.select("page_id", "url", "html", "refers_to").mapInArrow(_pack, "member binary")
     # the text writer stores the bytes as they are; its separator is the zero byte that ends each member
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(folder)
@@ -108,12 +115,17 @@ def _decoded(member: bytes) -> list | None:
     if not unpacker.eof:
         return None
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    number = lambda name: int(fields[name][10:-1]) if len(fields.get(name, "")) > 11 else None
-    return [number("WARC-Record-ID"), fields["WARC-Target-URI"], size, fields["WARC-Payload-Digest"][5:],
-            fields["WARC-Type"], number("WARC-Refers-To"), payload if fields["WARC-Type"] == "response" else None]
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    kind, block = fields.get("warc-type", ""), rest[:int(fields.get("content-length", len(rest)))]
+    http, _, payload = block.partition(b"\r\n\r\n") if kind in ("response", "revisit") else (b"", b"", block)
+    # a revisit holds no payload, but the headers that came with it
+    sizes = [x.split(b":")[1].strip() for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")]
+    size = int(sizes[0]) if kind == "revisit" and sizes and sizes[0].isdigit() else len(payload)
+    digest = fields.get("warc-payload-digest", "sha1:" + payload_digest(payload)).rpartition(":")[2]
+    number = lambda name: int(found[1]) if (found := _PAGE.match(fields.get(name, ""))) else None
+    return [number("warc-record-id"), fields.get("warc-target-uri"), size, digest, kind, number("warc-refers-to"),
+            None if kind == "revisit" else payload, fields.get("warc-record-id")]
 
 
 def _starts_record(member: bytes) -> bool:
@@ -124,51 +136,99 @@ def _starts_record(member: bytes) -> bool:
         return False
 
 
-_TYPES = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
-_NAMES = [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
+_TYPES = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.string()]
+_PART_TYPES = [pa.string(), pa.int64(), pa.int64(), pa.binary()]
+_NAMES = [c.split()[0] for c in f"{RECORD_COLUMNS}, {_PART_COLUMNS}".split(", ")]
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: bytes | None = None
+def _batch(records: list[list], parts: list[list]) -> pa.RecordBatch:
+    """Records and unfinished parts as rows of one table."""
+    rows = [r + [None] * len(_PART_TYPES) for r in records] + [[None] * len(_TYPES) + p for p in parts]
+    columns = zip(*rows) if rows else [()] * len(_NAMES)
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, _TYPES + _PART_TYPES)], names=_NAMES)
 
-    def out(rows: list) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=_NAMES)
 
-    def finished(member: bytes | None) -> list:
-        if member is None:
-            return []
-        row = _decoded(member)
-        if row is None:
-            raise ValueError("a WARC record is damaged or cut off")
-        return [row]
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the members of each range together to records; what comes before the first one
+    and what the last one lacks is for :func:`_join_parts`."""
+    held: list | None = None  # file, range, place and bytes of the record that is being read
+    here, place = None, 0
+    records, parts = [], []
+
+    def finish(last: bool) -> None:
+        if held is not None:
+            record = _decoded(held[3])
+            if record:
+                records.append(record)
+            elif last:
+                parts.append(held)
+            else:
+                raise ValueError("a WARC record is damaged or cut off")
 
     for batch in batches:
-        rows = []
-        for part in batch.column(0):
-            member = MAGIC + part.as_py()
-            if held is None or _starts_record(member):
-                rows += finished(held)
-                held = member if _starts_record(member) else None
-            else:
-                held += member if _decoded(held) is None else b""
-            if len(rows) >= 200:
-                yield out(rows)
-                rows = []
-        if rows:
-            yield out(rows)
-    if rows := finished(held):
-        yield out(rows)
+        for file, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+            member = MAGIC + part
+            if (file, start) != here:
+                finish(last=True)
+                held, here, place = None, (file, start), 0
+            place += 1
+            if _starts_record(member):
+                finish(last=False)
+                held = [file, start, place, member]
+            elif held is None:
+                parts.append([file, start, place, member])
+            elif _decoded(held[3]) is None:
+                held[3] += member
+            if len(records) + len(parts) >= 200:
+                yield _batch(records, parts)
+                records, parts = [], []
+    finish(last=True)
+    yield _batch(records, parts)
+
+
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Complete the records that go on in the next range, from parts in order.  A part
+    that follows a whole record belongs to none, such as an empty member."""
+    held, where = None, None
+    for batch in batches:
+        records = []
+        for file, part in zip(batch.column("file").to_pylist(), batch.column("part").to_pylist()):
+            if file != where or _starts_record(part):
+                if held is not None:
+                    raise ValueError("a WARC record is damaged or cut off")
+                held, where = (part if _starts_record(part) else None), file
+            elif held is not None:
+                held += part
+                if record := _decoded(held):
+                    records.append(record)
+                    held = None
+        yield _batch(records, []).select(_NAMES[:len(_TYPES)])
+    if held is not None:
+        raise ValueError("a WARC record is damaged or cut off")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives in ``folder``; revisits have no payload."""
-    parts = spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1").text(folder)
-    return parts.where(F.length(F.col("value").cast("binary")) > 0).select(F.col("value").cast("binary")).mapInArrow(
-        _unpack, RECORD_COLUMNS)
+    """The records of all archives in ``folder``, of any type; revisits have no payload.
+
+    ``page_id`` and ``refers_to`` are set for records of :func:`write_archive`, and
+    ``record_id`` for all.  The payload of a response is what follows its HTTP headers.
+    Spark gives a file named ``.gz`` to one task; any other name is read in ranges.
+    """
+    # files named .gz would be unpacked as a whole: this codec hands them over as they are; its
+    # setting has a longer name in Hadoop's client with shaded packages
+    raw = (spark.read.option("lineSep", MAGIC.decode("latin-1")).option("encoding", "ISO-8859-1")
+           .option("io.compression.codecs", "org.apache.hadoop.io.compress.PassthroughCodec")
+           .options(**{f"{prefix}io.compress.passthrough.extension": ".gz" for prefix in ("", "org.apache.hadoop.shaded.")})
+           .text(folder))
+    members = raw.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+    found = materialize(members.mapInArrow(_unpack, f"{RECORD_COLUMNS}, {_PART_COLUMNS}"))
+    records = [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
+    parts = found.where("file is not null").repartition("file").sortWithinPartitions("file", "range", "place")
+    return found.where("file is null").select(*records).unionByName(parts.mapInArrow(_join_parts, RECORD_COLUMNS))
 
 
 def archive_report(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back and describe each record."""
     where = run_dir(spark, "warc")
     write_archive(documents(spark, folder, "pages"), where)
-    return read_archive(spark, where).drop("payload", "url")
+    return read_archive(spark, where).drop("payload", "url", "record_id")
