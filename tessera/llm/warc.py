@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import documents
-from tessera.operators.sizing import materialize
 from tessera.session import run_dir
 
 MAGIC = b"\x1f\x8b\x08"
@@ -138,22 +137,21 @@ def _starts_record(member: bytes) -> bool:
 
 _TYPES = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.string()]
 _PART_TYPES = [pa.string(), pa.int64(), pa.int64(), pa.binary()]
-_NAMES = [c.split()[0] for c in f"{RECORD_COLUMNS}, {_PART_COLUMNS}".split(", ")]
 
 
-def _batch(records: list[list], parts: list[list]) -> pa.RecordBatch:
-    """Records and unfinished parts as rows of one table."""
-    rows = [r + [None] * len(_PART_TYPES) for r in records] + [[None] * len(_TYPES) + p for p in parts]
-    columns = zip(*rows) if rows else [()] * len(_NAMES)
-    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, _TYPES + _PART_TYPES)], names=_NAMES)
+def _batch(rows: list[list], columns: str) -> pa.RecordBatch:
+    types = _TYPES if columns == RECORD_COLUMNS else _PART_TYPES
+    names = [c.split()[0] for c in columns.split(", ")]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(names), types)], names=names)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the members of each range together to records; what comes before the first one
-    and what the last one lacks is for :func:`_join_parts`."""
+def _unpack(batches: Iterator[pa.RecordBatch], wanted: str) -> Iterator[pa.RecordBatch]:
+    """Put the members of each range together.  Gives the records that end there, or what
+    comes before the first one and what the last one lacks, for :func:`_join_parts`."""
     held: list | None = None  # file, range, place and bytes of the record that is being read
     here, place = None, 0
     records, parts = [], []
+    rows = records if wanted == RECORD_COLUMNS else parts
 
     def finish(last: bool) -> None:
         if held is not None:
@@ -180,10 +178,11 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             elif _decoded(held[3]) is None:
                 held[3] += member
             if len(records) + len(parts) >= 200:
-                yield _batch(records, parts)
-                records, parts = [], []
+                yield _batch(rows, wanted)
+                records.clear()
+                parts.clear()
     finish(last=True)
-    yield _batch(records, parts)
+    yield _batch(rows, wanted)
 
 
 def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +201,7 @@ def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if record := _decoded(held):
                     records.append(record)
                     held = None
-        yield _batch(records, []).select(_NAMES[:len(_TYPES)])
+        yield _batch(records, RECORD_COLUMNS)
     if held is not None:
         raise ValueError("a WARC record is damaged or cut off")
 
@@ -221,10 +220,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
            .options(**{f"{prefix}io.compress.passthrough.extension": ".gz" for prefix in ("", "org.apache.hadoop.shaded.")})
            .text(folder))
     members = raw.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    found = materialize(members.mapInArrow(_unpack, f"{RECORD_COLUMNS}, {_PART_COLUMNS}"))
-    records = [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
-    parts = found.where("file is not null").repartition("file").sortWithinPartitions("file", "range", "place")
-    return found.where("file is null").select(*records).unionByName(parts.mapInArrow(_join_parts, RECORD_COLUMNS))
+    # the archives are read once for each kind of row, which takes less than storing all records
+    unpacked = lambda wanted: members.mapInArrow(lambda batches: _unpack(batches, wanted), wanted)
+    parts = unpacked(_PART_COLUMNS).repartition("file").sortWithinPartitions("file", "range", "place")
+    return unpacked(RECORD_COLUMNS).unionByName(parts.mapInArrow(_join_parts, RECORD_COLUMNS))
 
 
 def archive_report(spark: SparkSession, folder: str) -> DataFrame:
