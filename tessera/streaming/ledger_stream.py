@@ -186,16 +186,26 @@ def suspicious_activity_stream(spark: SparkSession, folder: str, out_dir: str |
 TOTALS_COLUMNS = "from_account_id bigint, day date, out_count bigint, out_kzt decimal(38,2)"
 
 
+# A micro-batch out of so many stores the totals of all days, so that readers need no older ones.
+ALL_DAYS_EVERY = 50
+
+
 def _part_day(day: F.Column) -> F.Column:
     return F.coalesce(day.cast("string"), F.lit("none"))
 
 
+def _version(batch_id: int) -> str:
+    """The folder of a micro-batch; every so many hold all days, not only those touched."""
+    return f"v={batch_id:012d}" + ("-all" if batch_id % ALL_DAYS_EVERY == 0 else "")
+
+
 def day_versions(spark: SparkSession, totals: str) -> dict[str, str]:
     """For each stored day, the folder of the newest complete version holding it.
 
-    Each micro-batch writes a version ``v=<micro-batch id>`` containing only the
-    days it touched, one sub-folder per day; listing the folders is metadata
-    work, no data is read.
+    Each micro-batch writes a version containing only the days it touched, one
+    sub-folder per day.  From the newest back to the last version with all days,
+    the folders are listed; no data is read, and older versions no longer count,
+    however long the stream has been running.
     """
     fs, root = store.filesystem(spark, totals)
     if not fs.exists(root):
@@ -203,14 +213,16 @@ def day_versions(spark: SparkSession, totals: str) -> dict[str, str]:
     latest: dict[str, str] = {}
     versions = sorted((st.getPath() for st in fs.listStatus(root)
                        if st.isDirectory() and st.getPath().getName().startswith("v=")),
-                      key=lambda path: path.getName())
+                      key=lambda path: path.getName(), reverse=True)
     for v in versions:
         if not fs.exists(v.suffix("/_SUCCESS")):
             continue
         for st in fs.listStatus(v):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("part_day="):
-                latest[name[len("part_day="):]] = str(st.getPath())
+                latest.setdefault(name[len("part_day="):], str(st.getPath()))
+        if v.getName().endswith("-all"):
+            break
     return latest
 
 
@@ -227,16 +239,16 @@ def volume_handler(seen: str, totals: str):
     """foreachBatch function upserting a micro-batch into per-day totals.
 
     The totals of the days the micro-batch touches are read, merged with its
-    totals by key (from_account_id, day) and written as version
-    ``v=<micro-batch id>`` of those days only; other days are not read or
-    rewritten.  A re-executed micro-batch finds its complete version and adds
+    totals by key (from_account_id, day) and written as a version of those days
+    only; other days are not read or rewritten, except by every
+    ``ALL_DAYS_EVERY``-th micro-batch, which writes them all.  A re-executed micro-batch finds its complete version and adds
     nothing.  Seen ids are stored after the totals, so a stop between the two
     writes is repaired by the re-executed micro-batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = unseen(batch, seen, ["transaction_id", "from_account_id", "created_at", "amount_kzt"])
-        version = f"{totals.rstrip('/')}/v={batch_id:012d}"
+        version = f"{totals.rstrip('/')}/{_version(batch_id)}"
         if not store.exists(spark, version + "/_SUCCESS"):
             delta = materialize(
                 new.where(F.col("from_account_id").isNotNull())
@@ -244,7 +256,7 @@ def volume_handler(seen: str, totals: str):
                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount_kzt").alias("_s")))
             # the distinct calendar days of one micro-batch: a short list
             touched = [r[0] for r in delta.select(_part_day(F.col("day"))).distinct().collect()]
-            old = read_totals(spark, totals, touched)
+            old = read_totals(spark, totals, None if version.endswith("-all") else touched)
             d = delta.withColumnRenamed("from_account_id", "_a").withColumnRenamed("day", "_d")
             on = (old["from_account_id"] == d["_a"]) & old["day"].eqNullSafe(d["_d"])
             merged = old.join(d, on, "full_outer").select(

@@ -345,6 +345,13 @@ class Bank:
         times = lambda rs: [r["created_at"] for r in rs if r["created_at"]] or [None]
         return [(*p, len(rs), total([r["amount_kzt"] for r in rs]), min(times(rs)), max(times(rs))) for p, rs in pairs.items()]
 
+    def salary_batch_summary(s):
+        groups = defaultdict(list)
+        for r in s.ledger:
+            if (r["description"] or "")[:6].lower() == "salary":
+                groups[r["created_at"] and r["created_at"].date(), r["from_account_id"]].append(r["amount_kzt"])
+        return [(*key, len(v), total(v)) for key, v in groups.items()]
+
     def post_transfers(s):
         done, rows = [r for r in s.ledger if r["status"] == "completed"], []
         out, into = by(done, "from_account_id"), by(done, "to_account_id")

@@ -3,6 +3,8 @@ feed arrives in several parts with a stop and restart in between."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -97,3 +99,14 @@ def test_daily_volume_resumes_in_parts(spark, odd, tmp_path):
     handler(spark.read.parquet(str(src / "part-003.parquet")), 3)
     got = ls.read_totals(spark, str(tmp_path / "totals"))
     assert_same(got, odd, DAILY_VOLUME_SQL)
+
+
+def test_old_totals_are_not_needed(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(ls, "ALL_DAYS_EVERY", 3)
+    ledger = spark.read.parquet(f"{tiny}/bank_transactions.parquet")
+    handle = ls.volume_handler(str(tmp_path / "seen"), str(tmp_path / "totals"))
+    for i in range(6):
+        handle(ledger.where(f"pmod(transaction_id, 6) = {i}"), i)
+    used = {Path(p).parent.name for p in ls.day_versions(spark, str(tmp_path / "totals")).values()}
+    assert used <= {"v=000000000003-all", "v=000000000004", "v=000000000005"}
+    assert_same(ls.read_totals(spark, str(tmp_path / "totals")), tiny, DAILY_VOLUME_SQL)
