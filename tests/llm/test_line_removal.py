@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, ngram_join
 from tessera.llm.line_dedup import _without
