@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.sizing import materialize
 
-_FIRST_ROWS = 1000  # compared with each other before the first test of the whole table
+_FIRST_ROWS = 3000  # compared with each other before the first test of the whole table
 _PAIRS = 64  # pairs of rows taken, at most, where a candidate fails
 
 
@@ -38,6 +38,8 @@ class Structure:
     """Minimal keys and dependencies of a table."""
 
     def __init__(self, table: DataFrame):
+        if len(table.columns) > 62:
+            raise ValueError("a table of more than 62 columns has to be searched in parts")
         self.columns = table.columns
         self.all = (1 << len(self.columns)) - 1
         hashed = table.select(F.array(*[F.when(F.col(f"`{c}`").isNull(), 0).otherwise(F.xxhash64(f"`{c}`")) for c in self.columns]).alias("v"))
@@ -67,16 +69,17 @@ class Structure:
         parts = [F.struct(F.lit(n).alias("test"),
                           F.xxhash64(F.lit(n), *[value(i) for i in range(len(self.columns)) if have >> i & 1]).alias("key"),
                           (F.col("row") if target is None else value(target)).alias("value")) for n, (have, target) in enumerate(tests)]
-        groups = self.rows.select("row", F.explode(F.array(*parts)).alias("t")).select("row", "t.*").groupBy("test", "key").agg(
-            F.min(F.struct("value", "row")).alias("a"), F.max(F.struct("value", "row")).alias("b"))
-        failed = groups.where("a.value <> b.value").groupBy("test", F.pmod("key", F.lit(_PAIRS)).alias("slot")).agg(
-            F.min(F.struct("a.row", F.col("b.row").alias("other"))).alias("pair")).select("test", "pair.*").collect()
+        tested = self.rows.select("v", F.explode(F.array(*parts)).alias("t")).select("v", "t.*")
+        groups = tested.groupBy("test", "key").agg(F.min("value").alias("low"), F.max("value").alias("high")).where("low <> high")
+        failed = groups.groupBy("test", F.pmod("key", F.lit(_PAIRS)).alias("slot")).agg(
+            F.min(F.struct("key", "low", "high")).alias("pair")).select("test", "pair.*").collect()
         if failed:
             wanted = self.rows.sparkSession.createDataFrame(
-                [(r,) for r in {x for f in failed for x in (f["row"], f["other"])}], "row long")
-            rows = self.rows.join(F.broadcast(wanted), "row").dropDuplicates(["row"]).collect()
-            place = {r["row"]: i for i, r in enumerate(rows)}
-            self._compare([r["v"] for r in rows], ([place[f["row"]] for f in failed], [place[f["other"]] for f in failed]))
+                [(f["test"], f["key"], f[end]) for f in failed for end in ("low", "high")], "test int, key long, value long")
+            rows = tested.join(F.broadcast(wanted), ["test", "key", "value"]).groupBy("test", "key", "value").agg(
+                F.first("v").alias("v")).collect()
+            place = {(r["test"], r["key"], r["value"]): i for i, r in enumerate(rows)}
+            self._compare([r["v"] for r in rows], tuple([place[f["test"], f["key"], f[end]] for f in failed] for end in ("low", "high")))
         return {f["test"] for f in failed}
 
     def _settled(self, targets: list[int | None]) -> list[tuple[int, int | None]]:

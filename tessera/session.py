@@ -8,7 +8,6 @@ the library name its own, below the session's warehouse directory.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession

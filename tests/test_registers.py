@@ -3,6 +3,7 @@ Python models, on stored tables with odd rows and on small tables made up for th
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from decimal import Decimal as D
 
@@ -103,7 +104,7 @@ def test_shop_feed_twice(spark, stored, tmp_path):
 def test_customers_that_hang_on_each_other(spark, tmp_path):
     # each shares a key with the one before: every second one is loaded
     rows = [{"line_no": i, "load_no": 1 + i // 9, "customer_id": i // 2, "name": "N", "email": f"{(i + 1) // 2}@x",
-             "registration_date": __import__("datetime").date(2026, 1, 1)} for i in range(20)]
+             "registration_date": dt.date(2026, 1, 1)} for i in range(20)]
     out = shop.load_shop_feed(spark, tables(spark, shop_customers=rows), out_dir=str(tmp_path)).orderBy("line_no").collect()
     assert [r["loaded"] for r in out] == [True, False] * 10
 
