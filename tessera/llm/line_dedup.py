@@ -3,15 +3,15 @@
 Lines are ordered by document id and place.  A line goes when an earlier one has a set
 of words with a Jaccard similarity of at least 0.8, which includes exact copies.
 
-Exact copies are collapsed first.  The distinct words of each line, its tokens, are then
-put in order of rarity, and two similar lines must share one of the rarest, the prefix;
-lines of too different length, or whose common token stands too late in one of them, are
-passed over.  Rarity comes from a hashed count table of fixed size, built from all lines.
+Lines with the same set are collapsed first.  The distinct words of each line, its tokens,
+are then put in order of rarity, and two similar lines must share one of the rarest, the
+prefix.  Rarity comes from a hashed count table of fixed size, built from all lines.
 
-A line needs only one earlier match to go.  So each line is first compared with its most
-likely earlier partner, and only lines that this leaves are looked up among all others that
-share a prefix token.  There, parity bits of the whole sets tell most lines apart that are
-alike but not similar enough, so a big family of them gives hardly any pairs to verify.
+A line needs only one earlier match to go.  So each line is first compared with the earliest
+ones that share a few minimum hashes, which settles the members of big families.  Only the
+lines that this leaves are looked up among all others with a common prefix token.  There,
+sizes, positions and parity bits of the whole sets tell most lines apart, so hardly any pair
+is left to verify on its words.
 
 Defined results: lines without a word stay; a null text stays null; rows without an id
 stay as they are and are not compared; rows that share an id count as one document; an
@@ -20,17 +20,25 @@ empty table gives an empty result; other columns may have any name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import SPACES, constants, documents, stored_small, word_hashes, words
+from tessera.llm.hashed_counts import bucket, hashed_counts
+from tessera.llm.text_hashes import line_words, mixed
+from tessera.llm.words import SPACES, documents, stored_small, word_hashes
 from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
-_BUCKETS = 4096
-_PARITIES = 4  # 64-bit columns
 _WORD = r"[^\x20\x09-\x0D]"
 _PLACE = ["doc", "line_no"]
+_U = np.uint64
+_FAMILY_KEYS = 3  # each of two minimum hashes
+_ODD = np.random.default_rng(77).integers(1, 2**63, 2 * _FAMILY_KEYS, dtype=np.uint64) * _U(2) + _U(1)
+_SIGNED = ("doc long, line_no int, k1 long, k2 long, n int, p0 long, p1 long, family array<long>, prefix array<int>")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -40,121 +48,158 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.ltrim("line", F.lit(SPACES)) != "")
 
 
-def _line_key() -> list[Column]:
-    """Two hashes, 96 bits, that stand for the line."""
-    return [F.xxhash64("line").alias("k1"), F.hash("line").alias("k2")]
-
-
-def _rarity(lines: DataFrame) -> Column:
-    """The rank of each bucket of words by how often its words occur."""
-    counts = (lines.select(F.explode_outer(words(F.col("line"))).alias("w"))
-              .groupBy(F.xxhash64("w").bitwiseAND(F.lit(_BUCKETS - 1)).alias("bucket")).count().collect())
-    ranks = [0] * _BUCKETS
-    for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["bucket"]))):
-        ranks[row["bucket"]] = rank
-    return constants(ranks)
-
-
-def _with_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
-    """The places of ``lines`` and ``w``, their distinct tokens as numbers that
-    sort by rarity."""
-    def number(h: Column) -> Column:
-        rank = F.get(rarity, h.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int"))
-        return F.shiftleft(rank, 51).bitwiseOR(F.shiftrightunsigned(h, 13))
-
-    tokens = F.transform(word_hashes(F.col("line")), number)
-    return lines.select(*_PLACE, F.sort_array(F.array_distinct(tokens)).alias("w"))
-
-
-def _compatible(n: Column, at: Column, m: Column, there: Column) -> Column:
-    """The length filter and the positional filter for a common token."""
-    return ((100 * F.least(n, m) >= SIMILAR_PCT * F.greatest(n, m))
-            & ((100 + SIMILAR_PCT) * F.least(n - at, m - there) >= SIMILAR_PCT * (n + m)))
-
-
-def _enough(shared: Column, n: Column, m: Column) -> Column:
-    """Whether lines with ``shared`` common tokens in their prefixes can be similar:
-    behind its prefix a line has too few tokens left to make up for a small part."""
-    behind = F.ceil(F.greatest(n, m) * SIMILAR_PCT / 100) - 1
-    return (100 + SIMILAR_PCT) * (shared + behind) >= SIMILAR_PCT * (n + m)
-
-
-def _matched(pairs: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
-    """The places ``late`` of pairs whose token sets are similar."""
+def _words_of_lines(texts: pa.Array) -> Iterator[np.ndarray]:
+    for hashes, *_ in line_words(texts):
+        yield hashes
+
+
+def _signer(rarity: np.ndarray):
+    """Per line with a word: its place, a key of its set of words, the size of the set,
+    parity bits, keys that near copies are likely to share, and its prefix."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for hashes, line, row, number in line_words(batch.column(1)):
+                if not len(hashes):
+                    continue
+                # rare words first, equal ones side by side
+                tokens = (rarity[bucket(hashes)].astype(_U) << _U(56)) | (hashes >> _U(8))
+                order = np.lexsort((tokens, line))
+                tokens, line = tokens[order], line[order]
+                new = np.append(True, (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1]))
+                tokens, line = tokens[new], line[new]
+                first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+                n = np.diff(np.append(first, len(line)))
+                lines = line[first]
+
+                keys = [np.add.reduceat(mixed(tokens ^ _U(salt)), first) for salt in (0x51, 0xA7C3)]
+                spread = mixed(tokens)
+                bit = _U(1) << (spread & _U(63))
+                side = (spread >> _U(6)) & _U(1)
+                parities = [np.bitwise_xor.reduceat(np.where(side == k, bit, _U(0)), first) for k in (0, 1)]
+                least = [np.minimum.reduceat(spread * odd, first) for odd in _ODD]
+                family = np.stack([mixed(a + mixed(b + _U(i))) for i, (a, b) in enumerate(zip(least[::2], least[1::2]))], 1)
+
+                held = n - -(-SIMILAR_PCT * n // 100) + 1
+                leading = np.arange(len(tokens)) - np.repeat(first, n) < np.repeat(held, n)
+                ends = np.append(0, np.cumsum(held)).astype(np.int32)
+                yield pa.record_batch({
+                    "doc": pa.array(ids[row[lines]], pa.int64()), "line_no": pa.array(number[lines], pa.int32()),
+                    "k1": pa.array(keys[0].view(np.int64)), "k2": pa.array(keys[1].view(np.int64)), "n": pa.array(n, pa.int32()),
+                    "p0": pa.array(parities[0].view(np.int64)), "p1": pa.array(parities[1].view(np.int64)),
+                    "family": pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(n) + 1, dtype=np.int32) * _FAMILY_KEYS), pa.array(family.ravel().view(np.int64))),
+                    "prefix": pa.ListArray.from_arrays(
+                        pa.array(ends), pa.array((spread[leading] >> _U(32)).astype(np.uint32).view(np.int32)))})
+    return sign
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of places that share a token and may be similar, the later one open.
+
+    Rows come sorted by token and size, so that the partners of a line stand next to it;
+    those that later batches may still need are kept."""
+    kept: dict[str, np.ndarray] = {}
+    for batch in batches:
+        if not len(batch):
+            continue
+        now = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names}
+        old = len(kept["n"]) if kept else 0
+        r = {c: np.concatenate((kept[c], v)) if kept else v for c, v in now.items()}
+        token, n, size = r["token"], r["n"].astype(np.int64), len(r["n"])
+
+        def near(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            return (token[low] == token[high]) & (100 * n[low] >= SIMILAR_PCT * n[high])
+
+        def similar(low: np.ndarray, high: np.ndarray) -> pa.RecordBatch | None:
+            both = n[low] + n[high]
+            apart = sum(np.bitwise_count((r[p][low] ^ r[p][high]).view(_U)).astype(np.int64) for p in ("p0", "p1"))
+            fits = (100 + SIMILAR_PCT) * apart <= (100 - SIMILAR_PCT) * both
+            low, high, both = low[fits], high[fits], both[fits]
+            left = np.minimum(n[low] - r["at"][low], n[high] - r["at"][high])
+            fits = (100 + SIMILAR_PCT) * left >= SIMILAR_PCT * both
+            low, high = low[fits], high[fits]
+            swap = (r["doc"][low] > r["doc"][high]) | ((r["doc"][low] == r["doc"][high]) & (r["line_no"][low] > r["line_no"][high]))
+            early, late = np.where(swap, high, low), np.where(swap, low, high)
+            fits = r["open"][late] & ((r["doc"][early] != r["doc"][late]) | (r["line_no"][early] != r["line_no"][late]))
+            early, late = early[fits], late[fits]
+            return pa.record_batch({"doc": r["doc"][early], "line_no": r["line_no"][early],
+                                    "late_doc": r["doc"][late], "late_no": r["line_no"][late]}) if len(early) else None
+
+        # open lines against all smaller ones, then against larger ones that are not open
+        high = old + np.flatnonzero(r["open"][old:])
+        low = high - 1
+        while len(high):
+            fits = low >= 0
+            low, high = low[fits], high[fits]
+            fits = near(low, high)
+            low, high = low[fits], high[fits]
+            if found := similar(low, high):
+                yield found
+            low = low - 1
+        low = np.flatnonzero(r["open"])
+        high = np.maximum(low + 1, old)
+        while len(low):
+            fits = high < size
+            low, high = low[fits], high[fits]
+            fits = near(low, high)
+            low, high = low[fits], high[fits]
+            closed = ~r["open"][high]
+            if found := similar(low[closed], high[closed]):
+                yield found
+            high = high + 1
+        wanted = (token == token[-1]) & (100 * n >= SIMILAR_PCT * n[-1])
+        kept = {c: v[wanted] for c, v in r.items()}
+
+
+def _matched(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The places ``late`` of pairs whose sets of words are similar."""
     pairs = materialize(pairs)
     wanted = stored_small(pairs.select("early.*").union(pairs.select("late.*")).distinct())
-    sets = materialize(_with_tokens(lines.join(wanted, _PLACE), rarity).select(F.struct(*_PLACE).alias("place"), "w"))
+    sets = materialize(_lines(docs).join(wanted, _PLACE).select(
+        F.struct(*_PLACE).alias("place"), F.array_distinct(word_hashes(F.col("line"))).alias("w")))
     both = (pairs.join(sets.select(F.col("place").alias("early"), F.col("w").alias("x")), "early")
             .join(sets.select(F.col("place").alias("late"), F.col("w").alias("y")), "late"))
     both = both.select("late", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return both.where(100 * F.col("shared") >= SIMILAR_PCT * (F.col("n") + F.col("m") - F.col("shared"))).select("late.*").distinct()
-
-
-def _parities(tokens: DataFrame, lines: DataFrame, rarity: Column) -> DataFrame:
-    """``p0``, ``p1``, ...: a bit for each class of tokens, set if the line has an
-    odd number of them, for every ``place`` of ``tokens``.  Two lines differ in at
-    least as many tokens as bits."""
-    wanted = stored_small(tokens.select("place.*").distinct())
-    bits = [F.expr(f"aggregate(w, 0L, (p, t) -> p ^ if((t >> 6) % {_PARITIES} = {k}, shiftleft(1L, cast(t & 63 as int)), 0L))")
-            .alias(f"p{k}") for k in range(_PARITIES)]
-    return materialize(_with_tokens(lines.join(wanted, _PLACE), rarity).select(F.struct(*_PLACE).alias("place"), *bits))
-
-
-def _near_copies(lines: DataFrame) -> DataFrame:
-    """Places of the distinct ``lines`` that are similar to an earlier one."""
-    rarity = _rarity(lines)
-    sets = _with_tokens(lines, rarity)
-    n = F.size("w")
-    prefix = F.slice("w", F.lit(1), n - F.ceil(n * SIMILAR_PCT / 100).cast("int") + 1)
-    by_token = Window.partitionBy("token").orderBy(*_PLACE)
-    # cut the sets down before exploding, or every token would carry the whole set; the outer
-    # form keeps Spark from filtering by the set first, which would build it twice
-    shared = materialize(
-        sets.select(*_PLACE, n.alias("n"), prefix.alias("prefix"))
-        .select(*_PLACE, "n", F.posexplode_outer("prefix").alias("at", "token"))
-        .withColumn("before", F.lag("n").over(by_token)).withColumn("after", F.lead("n").over(by_token))
-        .where("before is not null or after is not null").select("token", "n", "at", F.struct(*_PLACE).alias("place")))
-
-    band = F.log("n") / F.log(F.lit(1.25))
-    likely = []
-    for shift in (0.0, 0.5):
-        near = Window.partitionBy("token", F.floor(band + shift))
-        met = shared.withColumn("least", F.min(F.struct("place", "n", "at")).over(near)).where(F.col("least.place") < F.col("place"))
-        counted = (met.groupBy(F.col("least.place").alias("early"), F.col("place").alias("late"), "n", F.col("least.n").alias("m"))
-                   .agg(F.count("*").alias("shared"), F.max(_compatible(
-                       F.col("n"), F.col("at"), F.col("least.n"), F.col("least.at"))).alias("fits"))
-                   .where(F.col("fits") & _enough(F.col("shared"), F.col("n"), F.col("m"))))
-        likely.append(counted.groupBy("late").agg(F.max_by("early", "shared").alias("early")).select("early", "late"))
-    first = materialize(_matched(likely[0].union(likely[1]).distinct(), lines, rarity))
-
-    marked = shared.join(_parities(shared, lines, rarity), "place")
-    open_ = marked.join(first.select(F.struct(*_PLACE).alias("place")), "place", "left_anti")
-    x, y = marked.alias("x"), open_.alias("y")
-    apart = sum(F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(_PARITIES))
-    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.place") < F.col("y.place"))
-                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n"))
-                   & ((100 + SIMILAR_PCT) * apart <= (100 - SIMILAR_PCT) * (F.col("x.n") + F.col("y.n"))))
-    pairs = (pairs.groupBy(F.col("x.place").alias("early"), F.col("y.place").alias("late"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
-             .agg(F.count("*").alias("shared"), F.max(_compatible(
-                 F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))).alias("fits"))
-             .where(F.col("fits") & _enough(F.col("shared"), F.col("n"), F.col("m"))).select("early", "late"))
-    return first.union(_matched(pairs, lines, rarity))
+    return materialize(both.where(100 * F.col("shared") >= SIMILAR_PCT * (F.col("n") + F.col("m") - F.col("shared")))
+                       .select("late.*").distinct())
+
+
+def _near_copies(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Places of the signed ``lines`` of ``docs`` that are similar to an earlier one."""
+    place = F.struct(*_PLACE)
+    line = F.struct(*_PLACE, "n", "p0", "p1")
+    likely = (lines.select(line.alias("y"), F.explode("family").alias("key"))
+              .withColumn("x", F.min("y").over(Window.partitionBy("key")))
+              .select(*[F.struct(*[F.col(f"{side}.{c}") for c in _PLACE]).alias(name) for side, name in (("x", "early"), ("y", "late"))], "x", "y")
+              .where("early < late"))
+    apart = sum(F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in ("p0", "p1"))
+    both = F.col("x.n") + F.col("y.n")
+    likely = likely.where((100 + SIMILAR_PCT) * apart <= (100 - SIMILAR_PCT) * both)
+    first = _matched(likely.select("early", "late").distinct(), docs)
+
+    settled = stored_small(first.withColumn("settled", F.lit(True)))
+    tokens = (lines.join(settled, _PLACE, "left")
+              .select(*_PLACE, "n", "p0", "p1", F.col("settled").isNull().alias("open"), F.posexplode("prefix").alias("at", "token")))
+    pairs = (tokens.repartition("token").sortWithinPartitions("token", "n")
+             .mapInArrow(_alike, "doc long, line_no int, late_doc long, late_no int").distinct())
+    pairs = pairs.select(place.alias("early"), F.struct(F.col("late_doc").alias("doc"), F.col("late_no").alias("line_no")).alias("late"))
+    return first.union(_matched(pairs, docs))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc`` and ``removed``, the ascending numbers (from 0) of the lines that
     repeat earlier ones, for each document that has any."""
-    place = F.col("doc").cast("decimal(19,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("line_no").cast("decimal(10,0)")
-    distinct = _lines(docs).groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    whole = F.floor(F.col("first") / F.lit(10**9).cast("decimal(10,0)"))
-    distinct = materialize(distinct.select("line", "copies", whole.cast("long").alias("doc"),
-                                           (F.col("first") - whole * F.lit(10**9).cast("decimal(10,0)")).cast("int").alias("line_no")))
-    near = _near_copies(distinct.select("line", *_PLACE)).withColumn("near", F.lit(True))
-    flagged = distinct.join(near, _PLACE, "left").where("copies > 1 or near").select(
-        *_line_key(), F.struct(*_PLACE).alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
-    gone = _lines(docs).select(*_PLACE, *_line_key()).join(flagged, ["k1", "k2"]).where(
-        F.col("near") | (F.struct(*_PLACE) > F.col("first")))
-    return gone.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    counts = hashed_counts(docs.select("text"), _words_of_lines)
+    rarity = np.minimum(255, 8 * np.log2(np.maximum(1, counts))).astype(np.uint8)
+    same = Window.partitionBy("k1", "k2").orderBy(*_PLACE)
+    lines = materialize(docs.mapInArrow(_signer(rarity), _SIGNED)
+                        .withColumn("copy", F.rank().over(same) > 1).withColumn("nth", F.row_number().over(same))
+                        .select(*_PLACE, "copy", "nth", "n", "p0", "p1", *[F.when(F.col("nth") == 1, F.col(c)).alias(c) for c in ("family", "prefix")]))
+    near = _near_copies(lines.where("nth = 1"), docs)
+    return (lines.where("copy").select(*_PLACE).union(near)
+            .groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
 
 
 def _without(text: str, removed: str) -> Column:

@@ -32,48 +32,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import smallest_reachable
+from tessera.llm.hashed_counts import bucket, hashed_counts
 from tessera.llm.text_hashes import distinct_shingles, mixed, shingles
 from tessera.llm.words import documents, stored_small
 from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
 
-# Hashed counts of shingles: buckets in all, and in one row of the count table.
-_BUCKETS, _PART = 1 << 20, 1 << 14
 
-
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(44)).astype(np.int64)
-
-
-def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_BUCKETS, np.int64)
-    for batch in batches:
-        for hashes, _ in shingles(batch.column(0)):
-            counts += np.bincount(_bucket(hashes), minlength=_BUCKETS)
-    yield _as_parts({i: p for i, p in enumerate(counts.reshape(-1, _PART)) if p.any()})
-
-
-def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-    yield _as_parts(total)
-
-
-def _as_parts(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array(list(parts), pa.int32()),
-                            "counts": pa.array([p.tobytes() for p in parts.values()], pa.binary())})
+def _shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    for hashes, _ in shingles(texts):
+        yield hashes
 
 
 def _how_common(texts: DataFrame) -> np.ndarray:
     """Per bucket of shingles, 0 for ordinary counts and more for higher ones."""
-    schema = "part int, counts binary"
-    parts = texts.mapInArrow(_count_parts, schema).repartition(_BUCKETS // _PART, "part").mapInArrow(_add_parts, schema)
-    counts = np.zeros(_BUCKETS, np.int64)
-    for row in parts.toLocalIterator():
-        counts[row["part"] * _PART:(row["part"] + 1) * _PART] = np.frombuffer(row["counts"], np.int64)
+    counts = hashed_counts(texts, _shingles_of)
     return np.log2(np.maximum(1, counts / max(1.0, 2 * counts.mean()))).astype(np.uint8)
 
 
@@ -87,7 +61,7 @@ def _signer(common: np.ndarray):
         for batch in batches:
             sizes, keys, prefixes, groups = [], [], [], []
             for found in distinct_shingles(batch.column(1)):
-                level = common[_bucket(found)]
+                level = common[bucket(found)]
                 ordered = found if not level.any() else found[np.lexsort((found, level))]
                 prefix = ordered[:_prefix_length(len(found))]
                 sizes.append(len(found))

@@ -2,7 +2,7 @@
 that work inside Python tasks.
 
 Words are the maximal runs of bytes other than ASCII white space; capital A-Z
-count as a-z.  Hashes have 64 bits, so two different shingles are taken for
+count as a-z, except in lines.  Hashes have 64 bits, so two different shingles are taken for
 equal about once in 10**19 comparisons.
 """
 
@@ -19,6 +19,7 @@ _CHUNK = 1 << 21  # bytes of text hashed at once, which bounds the working memor
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
+_CASED = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _STEP, _UNSTEP = _U(0x9E3779B97F4A7C15), _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -51,7 +52,7 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, offsets: np.ndarray, byte: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word and the index of its text."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -60,7 +61,7 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     edge[offsets] = True
     starts = np.flatnonzero(~blank & (np.concatenate(([True], blank[:-1])) | edge[:-1]))
     ends = np.flatnonzero(~blank & (np.concatenate((blank[1:], [True])) | edge[1:])) + 1
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_STEP, len(data)))))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(byte[data] * _powers(_STEP, len(data)))))
     hashes = mixed((total[ends] - total[starts]) * _powers(_UNSTEP, len(data))[starts])
     return hashes, np.searchsorted(offsets, starts, "right") - 1
 
@@ -97,3 +98,18 @@ def distinct_shingles(texts: pa.Array, k: int = 5) -> Iterator[np.ndarray]:
     for hashes, at in shingles(texts, k):
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
             yield np.unique(hashes[a:b])
+
+
+def line_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of rows, in order: the hash of each word, case told apart, and the
+    index of its line; and of each line the index of its text and its number there.
+    Lines end at newlines."""
+    before = 0
+    for data, offsets in _chunks(texts):
+        breaks = np.flatnonzero(data == 10)
+        starts = np.union1d(offsets[:-1], breaks + 1)
+        starts = starts[starts < len(data)]
+        hashes, line = _word_hashes(data, np.append(starts, len(data)), _CASED)
+        row = np.searchsorted(offsets, starts, "right") - 1
+        yield hashes, line, row + before, np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[row])
+        before += len(offsets) - 1
