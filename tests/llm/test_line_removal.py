@@ -3,11 +3,13 @@ texts are made up for the tests."""
 
 from __future__ import annotations
 
+import random
 import time
-
+from pathlib import Path
 
 from tessera.llm import decontamination, ngram_join
-from tessera.llm.line_dedup import _without
+from tessera.llm.line_dedup import _without, repeated_lines
+from tessera.session import shared_dir
 
 
 def test_lines_go_in_linear_time(spark):
@@ -29,3 +31,14 @@ def test_any_column_names(spark):
     assert kept.columns == docs.columns and {r["_gone"] for r in kept.collect()} == {"x", None, "z"}
     clean = decontamination.drop_contaminated(docs, items)
     assert clean.columns == docs.columns and {r["_gone"] for r in clean.collect()} == {None, "z"}
+
+
+def test_texts_are_not_stored_again(spark):
+    r = random.Random(5)
+    texts = ["\n".join(" ".join("".join(r.choices("abcdefghilmnoprstu", k=7)) for _ in range(60)) for _ in range(10)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (400, texts[7])], "doc_id long, text string")
+    kept = Path(shared_dir(spark).removeprefix("file:")) / "materialized"
+    stored = lambda: sum(f.stat().st_size for f in kept.rglob("*.parquet"))
+    before = stored()
+    assert [tuple(row) for row in repeated_lines(docs).collect()] == [(400, list(range(10)))]
+    assert 0 < stored() - before < 0.4 * sum(map(len, texts))
