@@ -60,3 +60,24 @@ def test_keys_with_nulls(spark, odd):
     names = ["assignment_id", "employee_id", "project_id", "hours_worked", "assignment_date"]
     want = {tuple(names[i] for i in key): any(r[i] is None for r in rows for i in key) for key in brute(rows, 5)[0]}
     assert {tuple(r["columns"]): r["has_nulls"] for r in got if r["table_name"] == "assignments"} == want
+
+
+def test_large_tables_are_rarely_grouped_whole(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "_FIRST_ROWS", 3)
+    monkeypatch.setattr(discovery, "_SLICE_ROWS", 1000, raising=False)
+    r = random.Random(9)
+    rows = [(r.randrange(40_000), *[r.randrange(n) for n in (30, 40, 50, 60)]) for _ in range(2000)]
+    rows += rows[:20] + [(rows[0][0], *rows[1][1:])]
+    whole, refuted = [], Structure._refuted
+
+    def watched(self, table, tests, slices=1):
+        whole.extend(tests if table is self.rows and slices == 1 else [])
+        return refuted(self, table, tests, slices)
+
+    monkeypatch.setattr(Structure, "_refuted", watched)
+    found = Structure(spark.createDataFrame(rows, "a int, b int, c int, d int, e int"))
+    keys, rules = brute(rows, 5)
+    place = lambda have: tuple(i for i in range(5) if have >> i & 1)
+    assert {place(k) for k in found.keys()} == keys and len(keys) >= 3
+    assert len(whole) <= 1
+    assert {(place(have), target) for have, target in found.dependencies()} == rules
