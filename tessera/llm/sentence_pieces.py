@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -87,9 +88,13 @@ class PieceCoder:
 
     def __init__(self, pieces: dict[int, tuple[bytes, float]], byte_ids: list[int]):
         self.pieces, self.byte_ids = pieces, byte_ids
-        self.base, self.check, self.value = double_array({piece: i for i, (piece, _) in pieces.items()})
+        self.base, self.check, self.value = double_array(
+            {piece.replace(MARK, b" "): i for i, (piece, _) in pieces.items() if b" " not in piece})
         self.score = {i: score for i, (_, score) in pieces.items()}
         self.byte_score = min(self.score.values(), default=0.0) - 10.0
+        # by first byte: how long a character is, and its score without a piece
+        self.width = [1 if b < 0xC0 else 2 if b < 0xE0 else 3 if b < 0xF0 else 4 for b in range(256)]
+        self.unknown = [self.byte_score * (len(MARK) if b == 0x20 else n) for b, n in enumerate(self.width)]
         # what each piece stands for: markers are spaces only in ordinary pieces
         self.plain = {i: piece.replace(MARK, b" ") for i, (piece, _) in pieces.items()}
         self.plain |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
@@ -97,33 +102,34 @@ class PieceCoder:
 
     def best(self, stretch: bytes) -> list[int]:
         """The pieces of ``stretch``, in which spaces are still spaces."""
-        literal = MARK in stretch
-        data = stretch.replace(MARK, b"\xff").replace(b" ", MARK)  # 0xff is in no UTF-8 text
-        base, check, value, score = self.base, self.check, self.value, self.score
-        n = len(data)
+        base, check, value, score, width, unknown = self.base, self.check, self.value, self.score, self.width, self.unknown
+        n = len(stretch)
         total: list[float] = [0.0] + [-math.inf] * n
         came: list[tuple[int, int]] = [(0, -1)] * (n + 1)
         for start in range(n):
             here = total[start]
             if here == -math.inf:
                 continue
-            first = data[start]
-            width = 1 if first < 0xC0 or first == 0xFF else 2 if first < 0xE0 else 3 if first < 0xF0 else 4
             state, at = 0, start
             while at < n:
                 step = base[state]
                 if step < 0:
                     break
-                step += data[at] + 1
+                step += stretch[at] + 1
                 if check[step] != state:
                     break
                 state, at = step, at + 1
                 piece = value[state]
-                if piece >= 0 and here + score[piece] > total[at]:
-                    total[at], came[at] = here + score[piece], (start, piece)
-            end = min(n, start + width)
-            if here + self.byte_score * width > total[end]:
-                total[end], came[end] = here + self.byte_score * width, (start, -1)
+                if piece >= 0:
+                    reached = here + score[piece]
+                    if reached > total[at]:
+                        total[at], came[at] = reached, (start, piece)
+            first = stretch[start]
+            end = start + width[first]
+            if end > n:
+                end = n
+            if here + unknown[first] > total[end]:
+                total[end], came[end] = here + unknown[first], (start, -1)
         out: list[int] = []
         at = n
         while at:
@@ -131,9 +137,7 @@ class PieceCoder:
             if piece >= 0:
                 out.append(piece)
             else:
-                raw = data[start:at]
-                raw = MARK if literal and raw == b"\xff" else b" " if raw == MARK else raw
-                out.extend(self.byte_ids[b] for b in reversed(raw))
+                out.extend(self.byte_ids[b] for b in reversed(stretch[start:at]))
             at = start
         return out[::-1]
 
@@ -144,7 +148,7 @@ class PieceCoder:
             ids = known.get(stretch)
             if ids is None:
                 pieces = self.best(stretch)
-                ids = np.array(pieces, np.int32).tobytes()
+                ids = array("i", pieces).tobytes()
                 if b" " + self.decode(pieces) != stretch:
                     restored = False
                 elif len(stretch) <= 64:
