@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _U = np.uint64
-_CHUNK = 1 << 21  # bytes of text hashed at once, which bounds the working memory
+_CHUNK = 1 << 18  # bytes of text hashed at once, which bounds the working memory
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
