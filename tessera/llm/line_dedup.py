@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tessera.llm.hashed_counts import bucket, hashed_counts
 from tessera.llm.text_hashes import line_words, mixed
 from tessera.llm.words import SPACES, documents, stored_small, word_hashes
-from tessera.operators.sizing import materialize
+from tessera.operators.sizing import BROADCAST_MAX_ROWS, materialize
 
 SIMILAR_PCT = 80
 _WORD = r"[^\x20\x09-\x0D]"
@@ -219,6 +219,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     where there is one, set to its new length.  A document that loses all its
     lines goes."""
     gone = materialize(repeated_lines(docs)).select(F.col("doc").alias("_doc"), F.col("removed").alias("_removed"))
+    # few line numbers go to the texts, so that the texts need no shuffle
+    if gone.agg(F.coalesce(F.sum(F.size("_removed")), F.lit(0))).first()[0] <= BROADCAST_MAX_ROWS:
+        gone = F.broadcast(gone)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(
         gone, F.col("row.doc_id") == F.col("_doc"), "left")
     text = F.when(F.col("_doc").isNull(), F.col("row.text")).otherwise(_without("row.text", "_removed"))

@@ -14,7 +14,8 @@ documents come last and hardly ever reach a prefix.
 Big families of near copies would give a pair for every two members.  So each
 group is first compared with one partner per shared shingle; all further pairs are
 built only between groups that these links leave apart, which loses no link that
-changes a component.
+changes a component.  Parity bits of the whole sets leave out most pairs that share
+only a passage.
 
 Defined results: capital A-Z count as a-z; a text of one to four words is one
 shingle; null and blank texts have no shingles and are linked with nothing;
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import smallest_reachable
@@ -38,6 +39,7 @@ from tessera.llm.words import documents, stored_small
 from tessera.operators.sizing import materialize
 
 SIMILAR_PCT = 80
+_PARITIES = [f"p{i}" for i in range(8)]  # of 64 bits each
 
 
 def _shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -59,7 +61,7 @@ def _prefix_length(n: int) -> int:
 def _signer(common: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prefixes, groups = [], [], [], []
+            sizes, keys, prefixes, groups, parities = [], [], [], [], []
             for found in distinct_shingles(batch.column(1)):
                 level = common[bucket(found)]
                 ordered = found if not level.any() else found[np.lexsort((found, level))]
@@ -67,16 +69,25 @@ def _signer(common: np.ndarray):
                 sizes.append(len(found))
                 keys.append(_digest(found))
                 groups.append(_digest(prefix))
+                parities.append(_parity(found))
                 prefixes.append(prefix.view(np.int64))
             at = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
+            bits = np.array(parities, np.int64).reshape(-1, len(_PARITIES))
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
                 "prefix_key": pa.array(groups, pa.binary()),
-                "prefix": pa.ListArray.from_arrays(pa.array(at), pa.array(flat))})
+                "prefix": pa.ListArray.from_arrays(pa.array(at), pa.array(flat)),
+                "parity": pa.StructArray.from_arrays([pa.array(column) for column in bits.T.copy()], _PARITIES)})
     return sign
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """For each of 512 parts of all hashes, whether an odd number of ``hashes`` is in it."""
+    odd = np.bincount((mixed(hashes) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _digest(hashes: np.ndarray) -> bytes:
     """128 bits that tell one set of hashes from another."""
     if not len(hashes):
@@ -123,18 +134,27 @@ def _may_be_similar(shared, n, m):
             & ((100 + SIMILAR_PCT) * (shared + behind) >= SIMILAR_PCT * (n + m)))
 
 
+def _parities_allow(x: str, y: str) -> Column:
+    """Whether the sets of two groups can differ in so few shingles that they are similar.
+    Groups of several sets have no parity bits and may always be."""
+    apart = sum(F.bit_count(F.col(f"{x}.parity.{p}").bitwiseXOR(F.col(f"{y}.parity.{p}"))) for p in _PARITIES)
+    fits = (100 + SIMILAR_PCT) * apart <= (100 - SIMILAR_PCT) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+    return F.coalesce(fits, F.lit(True))
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Per document: set size, key of the whole set, and its prefix."""
+    """Per document: set size, key of the whole set, its prefix and its parity bits."""
     common = _how_common(docs.select("text"))
     return materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signer(common), "doc_id long, n long, set_key binary, prefix_key binary, prefix array<long>"))
+        _signer(common), "doc_id long, n long, set_key binary, prefix_key binary, prefix array<long>, "
+                         f"parity struct<{', '.join(f'{p}: long' for p in _PARITIES)}>"))
 
 
 def _links(signed: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the smallest ids of different sets, enough of them to give
     the right components."""
     sets = (signed.where("n > 0 and doc_id is not null").groupBy("n", "set_key", "prefix_key")
-            .agg(F.min("doc_id").alias("id")))
+            .agg(F.min("doc_id").alias("id"), F.first("parity").alias("parity")))
     members = materialize(sets.withColumn("grp", F.min("id").over(Window.partitionBy("n", "prefix_key"))))
 
     # prefix shingles that at least two groups share
@@ -160,16 +180,17 @@ def _links(signed: DataFrame, texts: DataFrame) -> DataFrame:
 
     # every further pair between what is still apart
     part_of = smallest_reachable(first)
-    placed = materialize(members.select("id", "grp", "n").join(part_of.withColumnRenamed("node", "id"), "id", "left")
+    placed = materialize(members.select("id", "grp", "n", "parity").join(part_of.withColumnRenamed("node", "id"), "id", "left")
                          .withColumn("component", F.coalesce("component", "id")))
-    groups = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.when(F.count("*") == 1, F.first("parity")).alias("parity"))
     open_ = shared.join(groups, "grp")
     apart = open_.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l <> h").select("shingle")
     open_ = materialize(open_.join(apart, "shingle"))
     x, y = open_.alias("x"), open_.alias("y")
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp"))
                    & ((F.col("x.low") != F.col("y.low")) | (F.col("x.low") != F.col("x.high")) | (F.col("y.low") != F.col("y.high")))
-                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n")))
+                   & (100 * F.least("x.n", "y.n") >= SIMILAR_PCT * F.greatest("x.n", "y.n")) & _parities_allow("x", "y"))
     pairs = (pairs.groupBy(F.col("x.grp").alias("g"), F.col("y.grp").alias("h"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
              .agg(F.count("*").alias("shared")).where(_may_be_similar(F.col("shared"), F.col("n"), F.col("m"))).select("g", "h"))
     inside = groups.where("low <> high").select(F.col("grp").alias("g"), F.col("grp").alias("h"))

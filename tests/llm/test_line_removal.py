@@ -7,8 +7,10 @@ import random
 import time
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tessera.llm import decontamination, ngram_join
-from tessera.llm.line_dedup import _without, repeated_lines
+from tessera.llm.line_dedup import _without, drop_repeated_lines, repeated_lines
 from tessera.session import shared_dir
 
 
@@ -42,3 +44,27 @@ def test_texts_are_not_stored_again(spark):
     before = stored()
     assert [tuple(row) for row in repeated_lines(docs).collect()] == [(400, list(range(10)))]
     assert 0 < stored() - before < 0.4 * sum(map(len, texts))
+
+
+def test_texts_are_not_shuffled_for_few_lines(spark, capsys):
+    docs = spark.createDataFrame([(1, "one line\nanother"), (2, "one line\nthe last")], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = drop_repeated_lines(docs)
+        left.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert sorted(map(tuple, left.collect())) == [(1, "one line\nanother"), (2, "the last")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_documents_with_a_common_passage_make_no_pair(spark):
+    r = random.Random(8)
+    prose = lambda n: " ".join("".join(r.choices("abcdefghilmnoprstu", k=7)) for _ in range(n))
+    passage, text = prose(150), prose(500)
+    near = text.replace(text.split()[40], "changed")
+    docs = spark.createDataFrame([(1, f"{passage} {prose(350)}"), (2, f"{passage} {prose(350)}"), (3, text), (4, near)], "doc_id long, text string")
+    sets = ngram_join._signatures(docs).select("doc_id", "n", "parity")
+    pairs = sets.alias("x").join(sets.alias("y"), F.expr("x.doc_id < y.doc_id") & ngram_join._parities_allow("x", "y"))
+    assert [tuple(p) for p in pairs.select("x.doc_id", "y.doc_id").collect()] == [(3, 4)]
